@@ -1,0 +1,55 @@
+"""A keyed table kept by a ``foreachBatch`` job, one version per micro-batch.
+
+Version ``n`` is written to ``<root>/version=<n>`` from version ``n - 1``
+and batch ``n``'s rows.  A batch that is replayed after a failure is
+recomputed from the same previous version and overwrites its own version,
+so the table never double-counts.  Micro-batch ids of one checkpoint are
+consecutive from 0, so the previous version of batch ``n > 0`` always
+exists.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shopflow.streaming.common import path_exists
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/version={version}"
+
+
+def read_previous(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    path = version_path(root, batch_id - 1)
+    if not path_exists(spark, path):
+        raise RuntimeError(f"state version {batch_id - 1} is missing under {root}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    versions = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name.split("=", 1)[1]))
+    return max(versions) if versions else None
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    version = latest_version(spark, root)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, version))
