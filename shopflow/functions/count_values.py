@@ -21,10 +21,13 @@ def parsed_count_value(value) -> Column:
     return F.from_json(col_of(value), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
 
 
-def count_value_parses(value) -> Column:
-    """A JSON object with a string productId and an integer count; order free, extras ignored."""
+def count_value_parses(value, parsed: Column | None = None) -> Column:
+    """A JSON object with a string productId and an integer count; order free, extras ignored.
+
+    ``parsed`` may pass the already parsed value.
+    """
     value = col_of(value)
-    parsed = parsed_count_value(value)
+    parsed = parsed_count_value(value) if parsed is None else parsed
     ok = (value.isNotNull()
           & F.ltrim(value).startswith("{")
           & parsed.isNotNull()

@@ -38,8 +38,8 @@ def split_line(line) -> Column:
 
 
 def _unquote_or_null(field: Column) -> Column:
-    unquoted = F.when(field.rlike(r'^".*"$'), field.substr(F.lit(2), F.length(field) - 2)) \
-        .otherwise(field)
+    wholly_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    unquoted = F.when(wholly_quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
     return F.nullif(unquoted, F.lit(""))
 
 

@@ -38,10 +38,13 @@ def consumer_fields(value) -> Column:
     return F.split(decode_json_string(value), ",", -1)
 
 
-def consumer_columns(value) -> dict[str, Column]:
-    """Typed columns of the leaderboard consumer, plus ``accepted``."""
+def consumer_columns(value, parts: Column | None = None) -> dict[str, Column]:
+    """Typed columns of the leaderboard consumer, plus ``accepted``.
+
+    ``parts`` may pass the already split fields of ``value``.
+    """
     value = col_of(value)
-    parts = consumer_fields(value)
+    parts = consumer_fields(value) if parts is None else parts
     event_time = parse_utc_text(control_trim(F.get(parts, 0)))
     accepted = value.isNotNull() & (F.size(parts) >= 6) & event_time.isNotNull()
     return {

@@ -46,10 +46,18 @@ def is_json_string_literal(c) -> Column:
 
 
 def decode_json_string(c) -> Column:
-    """Decode a value that is wholly one JSON string literal; keep other values as they are."""
+    """Decode a value that is wholly one JSON string literal; keep other values as they are.
+
+    A literal without escapes is just unwrapped; only values with a
+    backslash go through the JSON parser.
+    """
     c = col_of(c)
     decoded = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>").getItem(0)
-    return F.when(is_json_string_literal(c), F.coalesce(decoded, c)).otherwise(c)
+    plain = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2) & ~c.contains("\\")
+    inner = c.substr(F.lit(2), F.length(c) - 2)
+    return (F.when(plain & ~inner.contains('"') & ~inner.rlike(r"[\x00-\x1f]"), inner)
+            .when(is_json_string_literal(c), F.coalesce(decoded, c))
+            .otherwise(c))
 
 
 def parse_utc_text(c) -> Column:

@@ -27,7 +27,8 @@ def latest_counts(updates: DataFrame) -> DataFrame:
                     F.col("_b.s").alias("last_seq")))
 
 
-def replayed_updates(updates: DataFrame, buckets: int | None = None) -> DataFrame:
+def replayed_updates(updates: DataFrame, buckets: int | None = None,
+                     bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Updates whose count does not exceed an earlier count of the same topic and product.
 
     Adds ``previous_max``, the largest earlier count.  The running maximum
@@ -35,6 +36,7 @@ def replayed_updates(updates: DataFrame, buckets: int | None = None) -> DataFram
     tasks instead of being scanned in one.
     """
     scanned = running_aggregate(updates, "seq", "previous_max", how="max", value_col="count",
-                                keys=["topic", "product_id"], inclusive=False, buckets=buckets)
+                                keys=["topic", "product_id"], inclusive=False, buckets=buckets,
+                                bounds=bounds)
     return (scanned.where(F.col("count") <= F.col("previous_max"))
             .select("seq", "topic", "product_id", "count", "previous_max"))

@@ -63,13 +63,22 @@ def contiguous_shard(index: Column, total: Column, num_shards: int) -> Column:
         .otherwise(F.least(F.floor(index / q), F.lit(num_shards - 1))).cast("int")
 
 
-def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None,
-                 rows_per_bucket: int) -> tuple[int, int, int] | None:
+def order_range(df: DataFrame, order_col: str) -> tuple[int, int, int] | None:
+    """``(min, max, count)`` of an integer column, or None when it is empty."""
     stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                    F.count(order_col).alias("n")).first()
     if stats is None or stats["lo"] is None:
         return None
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    return int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+
+
+def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None, rows_per_bucket: int,
+                 bounds: tuple[int, int, int] | None) -> tuple[int, int, int] | None:
+    if bounds is None:
+        bounds = order_range(df, order_col)
+    if bounds is None:
+        return None
+    lo, hi, n = bounds
     count = buckets or max(1, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / count))
     return lo, width, count
@@ -78,7 +87,8 @@ def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None,
 def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "count",
                       value_col: str | None = None, keys: list[str] = (),
                       inclusive: bool = True, buckets: int | None = None,
-                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                      bounds: tuple[int, int, int] | None = None) -> DataFrame:
     """Running ``count`` of rows or ``max`` of ``value_col`` per key in ``order_col`` order.
 
     ``inclusive`` counts the row itself; otherwise only rows with a smaller
@@ -86,12 +96,14 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
     count, 0).  ``order_col`` must be an integer column without nulls, and
     ordering among equal values is by that value only.  The number of
     buckets is chosen so that a bucket holds about ``rows_per_bucket``
-    rows, unless given.
+    rows, unless given.  ``bounds`` may supply ``(min, max, count)`` of the
+    order column, for instance from a cheap scan of the unparsed source;
+    any range that covers the rows will do.
     """
     keys = list(keys)
     if how not in ("count", "max"):
         raise ValueError("how must be 'count' or 'max'")
-    plan = _bucket_plan(df, order_col, buckets, rows_per_bucket)
+    plan = _bucket_plan(df, order_col, buckets, rows_per_bucket, bounds)
     if plan is None:
         return df.withColumn(out_col, F.lit(None).cast("long" if how == "count" else
                                                         df.schema[value_col].dataType))

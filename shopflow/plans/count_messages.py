@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow import tables
 from shopflow.operators import count_messages, parsing
+from shopflow.operators.ordered import order_range
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.parse_count_messages(tables.read_table(spark, tables_dir, tables.COUNT_RECORDS))
+    records = tables.read_table(spark, tables_dir, tables.COUNT_RECORDS, spread=True)
+    return parsing.parse_count_messages(records)
 
 
 def counts_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +31,9 @@ def latest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count updates that repeat or go backwards: the trace of a counter restart."""
-    return count_messages.replayed_updates(_updates(spark, tables_dir))
+    raw = tables.read_table(spark, tables_dir, tables.COUNT_RECORDS)
+    return count_messages.replayed_updates(_updates(spark, tables_dir),
+                                           bounds=order_range(raw, "seq"))
 
 
 _PARSED = """

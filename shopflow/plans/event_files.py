@@ -25,7 +25,7 @@ MESSAGE_COLUMNS = ["file_name", "line_no", "topic", "value"]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, tables.EVENT_FILE_LINES)
+    return tables.read_table(spark, tables_dir, tables.EVENT_FILE_LINES, spread=True)
 
 
 def file_messages(lines: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from shopflow import tables
 from shopflow.constants import OUTPUT_TOPICS, PURCHASES_TOPIC, VIEWS_TOPIC
 from shopflow.operators import counts, lateness, parsing, ranking, sketches, windows
+from shopflow.operators.ordered import order_range
 from shopflow.operators import leaderboard as lb
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, tables.TOPIC_RECORDS)
+    return tables.read_table(spark, tables_dir, tables.TOPIC_RECORDS, spread=True)
 
 
 def extract_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +79,10 @@ def rejected_product_messages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def late_message_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages an event-at-a-time leaderboard drops under a 30-second watermark."""
-    events = parsing.product_events(_messages(spark, tables_dir)).select("seq", "event_time")
-    return lateness.late_messages(events)
+    messages = _messages(spark, tables_dir)
+    events = parsing.product_events(messages).select("seq", "event_time")
+    # the arrival-number range of the raw log bounds the scan buckets without parsing
+    return lateness.late_messages(events, bounds=order_range(messages, "seq"))
 
 
 def _message_window_counts(spark, tables_dir):
