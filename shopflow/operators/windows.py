@@ -12,7 +12,7 @@ WINDOW_COUNT_COLUMNS = ["window_start", "window_end", "product_id", "views", "pu
 
 
 def window_counts(events: DataFrame, window: str = WINDOW, time_col: str = "event_time",
-                  order_col: str = "seq") -> DataFrame:
+                  order_col: str = "seq", first_seen: bool = True) -> DataFrame:
     """Views, purchases and the first-seen category per (window, product).
 
     ``events`` holds the rows to count; a type other than view or purchase
@@ -20,15 +20,23 @@ def window_counts(events: DataFrame, window: str = WINDOW, time_col: str = "even
     product's row with the smallest ``(time, seq)`` in the window, kept
     even when it is null; a later non-null category does not replace it.
     One hash-partitioned aggregate with a map-side partial phase, so a hot
-    product is pre-counted before the shuffle.
+    product is pre-counted before the shuffle.  The first-seen columns
+    need a struct-valued minimum, which Spark runs as a sort-based
+    aggregate; with ``first_seen=False`` they are left out and the counts
+    use a hash aggregate.
     """
+    counts = [F.count_if(F.col("event_type") == VIEW).alias("views"),
+              F.count_if(F.col("event_type") == PURCHASE).alias("purchases")]
+    grouped = events.groupBy(F.window(time_col, window).alias("window"), "product_id")
+    if not first_seen:
+        return grouped.agg(*counts).select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "product_id", "views", "purchases")
     first = F.min(F.struct(F.col(time_col).alias("t"), F.col(order_col).alias("s"),
                            F.col("category_code").alias("c")))
     return (events
             .groupBy(F.window(time_col, window).alias("window"), "product_id")
-            .agg(F.count_if(F.col("event_type") == VIEW).alias("views"),
-                 F.count_if(F.col("event_type") == PURCHASE).alias("purchases"),
-                 first.alias("first"))
+            .agg(*counts, first.alias("first"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "product_id", "views", "purchases",

@@ -56,8 +56,8 @@ def _window_counts(spark, tables_dir, window="1 minute"):
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views and purchases per product in every 1-minute window."""
-    return _window_counts(spark, tables_dir).select(
-        "window_start", "window_end", "product_id", "views", "purchases")
+    events = counts.usable_events(_events(spark, tables_dir))
+    return windows.window_counts(events, "1 minute", first_seen=False)
 
 
 _USABLE = """event_time IS NOT NULL AND product_id IS NOT NULL

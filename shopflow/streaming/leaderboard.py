@@ -20,10 +20,11 @@ from shopflow.operators import leaderboard as lb
 from shopflow.streaming.common import start, write_batch
 
 
-def closed_window_counts(events: DataFrame, window: str = WINDOW,
-                         delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Per (window, product) counts and first-seen category, emitted when the window closes."""
-    return windows.window_counts(events.withWatermark("event_time", delay), window)
+def closed_window_counts(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY,
+                         first_seen: bool = True) -> DataFrame:
+    """Per (window, product) counts (and first-seen category), emitted when the window closes."""
+    return windows.window_counts(events.withWatermark("event_time", delay), window,
+                                 first_seen=first_seen)
 
 
 def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window: str = WINDOW,
@@ -74,7 +75,6 @@ def window_counts_job(events: DataFrame, out_path: str, checkpoint: str, window:
     move the watermark: they are filtered before it is set.
     """
     usable = counts.usable_events(events)
-    rows = closed_window_counts(usable, window, delay).select(
-        "window_start", "window_end", "product_id", "views", "purchases")
+    rows = closed_window_counts(usable, window, delay, first_seen=False)
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", out_path)
     return start(writer, checkpoint, available_now)
