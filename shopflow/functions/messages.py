@@ -25,15 +25,6 @@ def counter_fields(value) -> Column:
     return F.split(stripped, ",", -1)
 
 
-def counter_valid(value) -> Column:
-    value = col_of(value)
-    return value.isNotNull() & (F.size(counter_fields(value)) >= 9)
-
-
-def counter_product_id(value) -> Column:
-    return F.get(counter_fields(value), 2)
-
-
 def consumer_fields(value) -> Column:
     return F.split(decode_json_string(value), ",", -1)
 

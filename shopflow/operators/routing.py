@@ -29,6 +29,16 @@ def route_events(events: DataFrame, routes: dict[str, str] = EVENT_ROUTES) -> Da
             .withColumn("topic", topic_for(F.col("event_type"), routes)))
 
 
+def union_events(*frames: DataFrame) -> DataFrame:
+    """Merge event or message frames by column name, keeping duplicates and promising no order."""
+    if not frames:
+        raise ValueError("union_events needs at least one frame")
+    merged = frames[0]
+    for frame in frames[1:]:
+        merged = merged.unionByName(frame)
+    return merged
+
+
 def event_line(prefix: str = "") -> Column:
     """The nine fields joined by commas, unquoted, null as empty, time in UTC text."""
     def c(name):
