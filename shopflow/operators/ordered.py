@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from shopflow.session import checkpoint_root
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# At most this many buckets, so a per-bucket summary has a size bound fixed
+# here whatever the input size; beyond it buckets simply hold more rows.
+MAX_BUCKETS = 65_536
 
 
 def ordered_index(df: DataFrame, order_by: list[str | Column], index_col: str = "index",
@@ -79,7 +82,7 @@ def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None, rows_per_bu
     if bounds is None:
         return None
     lo, hi, n = bounds
-    count = buckets or max(1, math.ceil(n / rows_per_bucket))
+    count = buckets or min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / count))
     return lo, width, count
 
@@ -96,7 +99,7 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
     count, 0).  ``order_col`` must be an integer column without nulls, and
     ordering among equal values is by that value only.  The number of
     buckets is chosen so that a bucket holds about ``rows_per_bucket``
-    rows, unless given.  ``bounds`` may supply ``(min, max, count)`` of the
+    rows (at most ``MAX_BUCKETS`` buckets), unless given.  ``bounds`` may supply ``(min, max, count)`` of the
     order column, for instance from a cheap scan of the unparsed source;
     any range that covers the rows will do.
     """

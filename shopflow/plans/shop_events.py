@@ -229,10 +229,17 @@ GROUP BY event_time, event_type, product_id, category_id, category_code, brand,
 
 
 def assign_shards(spark: SparkSession, tables_dir: str, num_shards: int = SHARDS) -> DataFrame:
-    """Contiguous shards of the event table in arrival order, as ingest workers split it."""
-    indexed = ordered.ordered_index(_events(spark, tables_dir).select("seq"), ["seq"],
-                                    index_col="_i", total_col="_n")
-    return indexed.select("seq", ordered.contiguous_shard(F.col("_i"), F.col("_n"), num_shards)
+    """Contiguous shards of the event table in arrival order, as ingest workers split it.
+
+    A row's position is the number of rows with a smaller ``seq``, taken by
+    a bucketed scan; the row count comes from the same range statistics.
+    """
+    seqs = _events(spark, tables_dir).select("seq")
+    bounds = ordered.order_range(seqs, "seq")
+    total = bounds[2] if bounds else 0
+    indexed = ordered.running_aggregate(seqs, "seq", "_i", how="count", inclusive=False,
+                                        bounds=bounds)
+    return indexed.select("seq", ordered.contiguous_shard(F.col("_i"), F.lit(total), num_shards)
                           .alias("shard"))
 
 
