@@ -74,7 +74,7 @@ def typed_fields(fields) -> list[Column]:
         F.get(fields, 3).alias("category_id"),
         F.get(fields, 4).alias("category_code"),
         F.get(fields, 5).alias("brand"),
-        F.get(fields, 6).cast(PRICE_TYPE).alias("price"),
+        F.get(fields, 6).try_cast(PRICE_TYPE).alias("price"),
         F.get(fields, 7).alias("user_id"),
         F.get(fields, 8).alias("user_session"),
     ]

@@ -50,7 +50,12 @@ def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFram
     the row's key is repeatable on retry without the sort a round-robin
     repartition needs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the scan's own splits
+        return df
+    if splits >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
