@@ -10,11 +10,11 @@ from shopflow.functions.text import to_json_string, utc_text
 from shopflow.schemas import EVENT_FIELDS
 
 
-def topic_for(event_type: Column, routes: dict[str, str] = EVENT_ROUTES) -> Column:
-    """The topic of an event type: exact, case-sensitive, untrimmed; null if unrouted."""
+def topic_for(value: Column, routes: dict[str, str] = EVENT_ROUTES) -> Column:
+    """The topic ``routes`` gives a value (an event type, say): exact match; null if unrouted."""
     expr = None
-    for event_type_value, topic in routes.items():
-        cond = event_type == F.lit(event_type_value)
+    for routed_value, topic in routes.items():
+        cond = value == F.lit(routed_value)
         expr = F.when(cond, F.lit(topic)) if expr is None else expr.when(cond, F.lit(topic))
     return expr
 

@@ -12,16 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopflow import tables
 from shopflow.constants import PURCHASE, VIEW
 from shopflow.functions import lines as L
 from shopflow.operators import ordered, parsing, routing
+from shopflow.schemas import EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.sources.topics import FileTopics
 
 SHARDS = 4
 MESSAGE_COLUMNS = ["file_name", "line_no", "topic", "value"]
+TYPED_LINE_SCHEMA = StructType([StructField("file_name", StringType()),
+                                StructField("line_no", LongType())] + EVENT_SCHEMA.fields)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +47,17 @@ def run_ingest(lines: DataFrame, topics: FileTopics, quarantine_path: str) -> No
     parsing.rejected_event_lines(lines).write.mode("append").parquet(quarantine_path)
 
 
+def write_event_table(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write the typed event table and the quarantine of rejected lines."""
+    parsing.load_event_lines(lines).write.mode("append").parquet(table_path)
+    parsing.rejected_event_lines(lines).write.mode("append").parquet(quarantine_path)
+
+
 def load_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The event lines that load, as typed events with their file and line number."""
-    return parsing.load_event_lines(_lines(spark, tables_dir))
+    """Load the event lines into a typed event table (and quarantine); returns the table."""
+    out = run_folder(spark, "load-event-files")
+    write_event_table(_lines(spark, tables_dir), f"{out}/events", f"{out}/quarantine")
+    return spark.read.schema(TYPED_LINE_SCHEMA).parquet(f"{out}/events")
 
 
 def rejected_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow import tables
 from shopflow.operators import leaderboard as lb
+from shopflow.session import run_folder
+from shopflow.sources.topics import FileTopics
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,8 +25,10 @@ def leaderboard_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leaderboard_routed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split report lines routed to their own output topic only."""
-    return lb.route_split_lines(lb.split_reports(_reports(spark, tables_dir)))
+    """Split report lines published to their own output topic only; returns the topics read back."""
+    topics = FileTopics(f"{run_folder(spark, 'leaderboard-routed')}/topics")
+    topics.write(lb.route_split_lines(lb.split_reports(_reports(spark, tables_dir))))
+    return topics.read(spark).select("report_id", "topic", "value")
 
 
 _SPLIT = """

@@ -71,6 +71,7 @@ def leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = leaderboard.quarantine_job(stream, f"{out}/quarantine", f"{out}/checkpoint-quarantine")
     run_to_end(board)
     run_to_end(rejects)
+    leaderboard.record_late_events(spark, board, f"{out}/late_events")
     return leaderboard.leaderboard_lines(spark, out)
 
 

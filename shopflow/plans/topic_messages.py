@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import tables
-from shopflow.constants import OUTPUT_TOPICS, PURCHASES_TOPIC, VIEWS_TOPIC
+from shopflow.constants import PURCHASES_TOPIC, VIEWS_TOPIC
 from shopflow.operators import counts, lateness, parsing, ranking, sketches, windows
 from shopflow.operators.ordered import order_range
+from shopflow.session import run_folder
 from shopflow.operators import leaderboard as lb
 
 
@@ -90,8 +91,14 @@ def _message_window_counts(spark, tables_dir):
 
 
 def message_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-minute product counts from the messages, in the stored partial-count layout."""
-    return _message_window_counts(spark, tables_dir).select(*windows.WINDOW_COUNT_COLUMNS)
+    """Per-minute product counts from the messages, written in the partial-count layout.
+
+    The written table is what shards store for later merging; it is returned read back.
+    """
+    out = f"{run_folder(spark, 'message-window-counts')}/partials"
+    _message_window_counts(spark, tables_dir).select(*windows.WINDOW_COUNT_COLUMNS) \
+        .write.parquet(out)
+    return spark.read.parquet(out).select(*windows.WINDOW_COUNT_COLUMNS)
 
 
 def leaderboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

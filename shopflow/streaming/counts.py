@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from shopflow.constants import OUTPUT_TOPICS
 from shopflow.operators import count_messages, parsing
 from shopflow.operators.ordered import running_aggregate
+from shopflow.operators.routing import topic_for
 from shopflow.streaming import versioned
 from shopflow.streaming.common import start, write_batch
 
@@ -18,18 +19,10 @@ COUNT_STATE_SCHEMA = StructType([StructField("topic", StringType()),
                                  StructField("count", LongType())])
 
 
-def output_topic(topic_col="topic"):
-    expr = None
-    for source, target in OUTPUT_TOPICS.items():
-        cond = F.col(topic_col) == source
-        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
-    return expr
-
-
 def valid_updates(messages: DataFrame) -> DataFrame:
     """Valid messages of the live counter, tagged with their output topic."""
     ids = parsing.product_ids(messages)
-    return ids.select("seq", output_topic().alias("topic"), "product_id")
+    return ids.select("seq", topic_for(F.col("topic"), OUTPUT_TOPICS).alias("topic"), "product_id")
 
 
 def running_counts(messages: DataFrame) -> DataFrame:

@@ -11,13 +11,12 @@ formatting them is an ordinary batch step in ``foreachBatch``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.constants import TOP_K, WATERMARK_DELAY, WINDOW
 from shopflow.operators import counts, parsing, ranking, windows
 from shopflow.operators import leaderboard as lb
-from shopflow.streaming.common import start, write_batch
+from shopflow.streaming.common import dropped_by_watermark, start, write_batch
 
 
 def closed_window_counts(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY,
@@ -59,6 +58,14 @@ def quarantine_job(messages: DataFrame, out_path: str, checkpoint: str,
     return start(writer, checkpoint, available_now)
 
 
+def record_late_events(spark: SparkSession, query: StreamingQuery, path: str) -> int:
+    """Write the number of late rows the query dropped in this run (one row) and return it."""
+    dropped = dropped_by_watermark(query)
+    spark.createDataFrame([(query.runId and str(query.runId), dropped)],
+                          "run_id string, dropped bigint").write.mode("append").parquet(path)
+    return dropped
+
+
 def leaderboard_lines(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/lines").select("topic", "window_start", "window_end", "value")
 
