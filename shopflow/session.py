@@ -44,11 +44,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not be visible to the other executors.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    registered = spark.sparkContext.getCheckpointDir()
+    if root and not registered:
+        # named in the session but not yet known to the context: register it,
+        # so that Dataset.checkpoint() writes there too
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or registered
     if root:
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
