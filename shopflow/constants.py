@@ -2,6 +2,7 @@
 
 # Event types that are routed, and the topic each goes to.
 VIEW = "view"
+CART = "cart"
 PURCHASE = "purchase"
 VIEWS_TOPIC = "views"
 PURCHASES_TOPIC = "purchases"

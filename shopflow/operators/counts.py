@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.constants import PURCHASE, VIEW
+from shopflow.constants import CART, PURCHASE, VIEW
 
 
 def usable_events(events: DataFrame, require_time: bool = True) -> DataFrame:
@@ -42,3 +42,33 @@ def category_window_counts(events: DataFrame, window: str = "1 hour") -> DataFra
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),
                     "category_code", "views", "purchases"))
+
+
+def session_funnel(events: DataFrame, window: str = "1 day") -> DataFrame:
+    """Per time window: sessions that viewed, carted and purchased, and the step rates.
+
+    A session reaches a step in a window when it has an event of exactly
+    that type (``view``, ``cart``, ``purchase``) there; rows without a time
+    or session are left out.  Rates are per viewing session (null when no
+    session viewed).  Per-session flags are one partial/final aggregate, so
+    a very busy session is reduced map-side; the per-window sums are small.
+    """
+    steps = events.where(F.col("event_time").isNotNull() & F.col("user_session").isNotNull()
+                         & F.col("event_type").isin(VIEW, CART, PURCHASE))
+    per_session = (steps.groupBy(F.window("event_time", window).alias("window"), "user_session")
+                   .agg(F.max((F.col("event_type") == VIEW).cast("int")).alias("v"),
+                        F.max((F.col("event_type") == CART).cast("int")).alias("c"),
+                        F.max((F.col("event_type") == PURCHASE).cast("int")).alias("p")))
+    per_window = per_session.groupBy("window").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("v").cast("long").alias("viewed"),
+        F.sum("c").cast("long").alias("carted"),
+        F.sum("p").cast("long").alias("purchased"))
+    def rate(step):
+        return F.when(F.col("viewed") > 0, F.col(step) / F.col("viewed"))
+
+    return per_window.select(F.col("window.start").alias("window_start"),
+                             F.col("window.end").alias("window_end"),
+                             "sessions", "viewed", "carted", "purchased",
+                             rate("carted").alias("cart_rate"),
+                             rate("purchased").alias("purchase_rate"))

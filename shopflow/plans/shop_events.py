@@ -276,3 +276,27 @@ QUALIFY rank <= 5
 def traffic_anomaly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes whose view or purchase traffic departs from the usual level for that hour of day."""
     return anomaly.anomalous_minutes(counts.usable_events(_events(spark, tables_dir)))
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: sessions that viewed, carted and purchased, with cart and purchase rates."""
+    return counts.session_funnel(_events(spark, tables_dir), "1 day")
+
+
+SESSION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT to_timestamp(floor(epoch(event_time) / 86400) * 86400) AS window_start, user_session,
+         max(CASE WHEN event_type = 'view' THEN 1 ELSE 0 END) AS v,
+         max(CASE WHEN event_type = 'cart' THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS p
+  FROM shop_events
+  WHERE event_time IS NOT NULL AND user_session IS NOT NULL
+    AND event_type IN ('view', 'cart', 'purchase')
+  GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end,
+       count(*) AS sessions, sum(v)::BIGINT AS viewed, sum(c)::BIGINT AS carted,
+       sum(p)::BIGINT AS purchased,
+       CASE WHEN sum(v) > 0 THEN sum(c) / sum(v) END AS cart_rate,
+       CASE WHEN sum(v) > 0 THEN sum(p) / sum(v) END AS purchase_rate
+FROM s GROUP BY window_start
+"""
