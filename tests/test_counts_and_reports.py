@@ -9,6 +9,7 @@ from shopflow.plans import partials, shop_events
 from shopflow.schemas import LEADERBOARD_REPORT_SCHEMA, MESSAGE_SCHEMA
 from tests.conftest import tables_dir
 
+# Made-up count messages for the test; some are truncated or mistyped on purpose.
 COUNT_VALUES = [
     (1, '{"productId":"7","count":2}', ("7", 2)),
     (2, '{"count":3,"productId":"8","extra":true}', ("8", 3)),
@@ -50,6 +51,7 @@ def test_latest_counts_ignore_replays(spark):
 
 
 def test_split_reports(spark):
+    # made-up reports, some without or with a second separator on purpose
     reports = spark.createDataFrame([
         (1, None, None, "views:1 (a),  | purchases:2 (null), "),
         (2, None, None, None),

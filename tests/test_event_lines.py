@@ -8,6 +8,7 @@ from shopflow.schemas import EVENT_LINE_SCHEMA
 
 GOOD = "2024-03-04 00:04:30 UTC,view,5462754,2017714400185833808,,stovrebri,229.50,500000340,s-1"
 
+# Made-up event lines for the test, several malformed on purpose.
 # (line_no, line, expected status, expected brand when parsed)
 CASES = [
     (1, GOOD, "parsed", "stovrebri"),

@@ -7,6 +7,7 @@ from shopflow.schemas import MESSAGE_SCHEMA
 
 T = "2024-01-01 00:00:00 UTC"
 
+# Made-up messages for the test, several malformed on purpose.
 # (seq, topic, value, product id the counter extracts or None if dropped,
 #  (product_id, category_code, brand, event_type) the loader reads or None if rejected)
 CASES = [
