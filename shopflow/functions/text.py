@@ -77,8 +77,10 @@ def utc_text(ts) -> Column:
     day = F.floor(secs / F.lit(86400))
     second_of_day = secs - day * F.lit(86400)
     date_text = F.date_from_unix_date(day.cast("int")).cast("string")
-    clock = F.format_string("%02d:%02d:%02d",
-                            (second_of_day / 3600).cast("int"),
-                            ((second_of_day % 3600) / 60).cast("int"),
-                            (second_of_day % 60).cast("int"))
+    def two_digits(value):
+        return F.lpad(value.cast("int").cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two_digits(second_of_day / 3600),
+                        two_digits((second_of_day % 3600) / 60),
+                        two_digits(second_of_day % 60))
     return F.when(col_of(ts).isNotNull(), F.concat(date_text, F.lit(" "), clock, F.lit(" UTC")))
