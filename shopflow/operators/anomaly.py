@@ -16,17 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.constants import PURCHASE, VIEW
+from shopflow.session import checkpoint_root
 
 THRESHOLD = 3.5
 
 
 def minute_traffic(events: DataFrame) -> DataFrame:
-    """Views and purchases for every minute between the first and last event, zeros included."""
+    """Views and purchases for every minute between the first and last event, zeros included.
+
+    The per-minute counts (one row per minute of the time span, however
+    many events there are) are checkpointed, so the events are scanned
+    once although the span, the baselines and the scores all read them.
+    """
     spark = events.sparkSession
+    checkpoint_root(spark)
     minute = F.floor(F.unix_seconds("event_time") / 60)
     per_minute = (events.groupBy(minute.alias("minute"))
                   .agg(F.count_if(F.col("event_type") == VIEW).alias("views"),
-                       F.count_if(F.col("event_type") == PURCHASE).alias("purchases")))
+                       F.count_if(F.col("event_type") == PURCHASE).alias("purchases"))
+                  .checkpoint(eager=True))
     span = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
     if span is None or span["lo"] is None:
         return per_minute.select(F.timestamp_seconds(F.col("minute") * 60).alias("window_start"),
