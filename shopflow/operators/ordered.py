@@ -140,3 +140,19 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
         within = F.max(value_col).over(inside)
         result = F.greatest(F.col("_prior"), within)
     return joined.withColumn(out_col, result).drop("_b", "_prior")
+
+
+def assign_shards(df: DataFrame, order_col: str, num_shards: int,
+                  shard: int | None = None, shard_col: str = "shard") -> DataFrame:
+    """Contiguous shards of ``df`` in ``order_col`` order (an integer column without nulls).
+
+    With ``q = rows div num_shards``, shard ``s`` takes rows ``s*q`` to
+    ``(s+1)*q - 1`` and the last shard also the remainder (everything when
+    ``q = 0``).  ``shard`` keeps only that shard, as one ingest worker would.
+    """
+    bounds = order_range(df, order_col)
+    total = bounds[2] if bounds else 0
+    indexed = running_aggregate(df, order_col, "_i", how="count", inclusive=False, bounds=bounds)
+    out = (indexed.withColumn(shard_col, contiguous_shard(F.col("_i"), F.lit(total), num_shards))
+           .drop("_i"))
+    return out.where(F.col(shard_col) == shard) if shard is not None else out

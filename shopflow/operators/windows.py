@@ -45,9 +45,12 @@ def window_counts(events: DataFrame, window: str = WINDOW, time_col: str = "even
                     F.col("first.s").alias("first_seq")))
 
 
-def merge_window_partials(partials: DataFrame, window: str | None = None) -> DataFrame:
+def merge_window_partials(partials: DataFrame, *more: DataFrame,
+                          window: str | None = None) -> DataFrame:
     """Combine partial count rows (from shards, or finer windows) per window and product.
 
+    Several partial tables may be given; they are merged as one.
+
     Identical rows count once.  Counts are summed; the category and first
     event come from the row with the smallest
     ``(first_event_time, first_seq, shard_id)``, kept even when the
@@ -57,6 +60,8 @@ def merge_window_partials(partials: DataFrame, window: str | None = None) -> Dat
     and the merge aggregate partially before their shuffle, so neither a
     flood of copies nor a hot product lands whole in one task.
     """
+    for other in more:
+        partials = partials.unionByName(other)
     deduped = partials.dropDuplicates()
     if window is not None:
         bucket = F.window("window_start", window)

@@ -235,12 +235,7 @@ def assign_shards(spark: SparkSession, tables_dir: str, num_shards: int = SHARDS
     a bucketed scan; the row count comes from the same range statistics.
     """
     seqs = _events(spark, tables_dir).select("seq")
-    bounds = ordered.order_range(seqs, "seq")
-    total = bounds[2] if bounds else 0
-    indexed = ordered.running_aggregate(seqs, "seq", "_i", how="count", inclusive=False,
-                                        bounds=bounds)
-    return indexed.select("seq", ordered.contiguous_shard(F.col("_i"), F.lit(total), num_shards)
-                          .alias("shard"))
+    return ordered.assign_shards(seqs, "seq", num_shards).select("seq", "shard")
 
 
 ASSIGN_SHARDS_SQL = f"""

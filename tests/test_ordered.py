@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.operators.ordered import contiguous_shard, ordered_index, running_aggregate
+from shopflow.operators.ordered import (assign_shards, contiguous_shard, ordered_index,
+                                       running_aggregate)
 
 
 @pytest.mark.parametrize("rows,shards,sizes", [
@@ -78,3 +79,11 @@ def test_running_max_without_keys(spark):
 def test_running_aggregate_on_empty_input(spark):
     df = spark.createDataFrame([], "seq long, key string, value long")
     assert running_aggregate(df, "seq", "r", keys=["key"]).count() == 0
+
+
+def test_assign_shards_keeps_one_shard(spark):
+    df = spark.range(19).select((F.col("id") * 2).alias("seq"))
+    everything = {r["seq"]: r["shard"] for r in assign_shards(df, "seq", 4).collect()}
+    last = [r["seq"] for r in assign_shards(df, "seq", 4, shard=3).collect()]
+    assert sorted(last) == sorted(s for s, sh in everything.items() if sh == 3)
+    assert len(last) == 7
