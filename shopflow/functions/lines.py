@@ -17,9 +17,9 @@ from shopflow.functions.text import col_of, parse_utc_text, strip_one_cr
 from shopflow.schemas import PRICE_TYPE
 
 # A comma outside double quotes: an even number of quotes follows it.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 # A price that fits decimal(12,2): up to 10 integer digits and 2 decimals.
-_PRICE_TEXT = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?$"
+_PRICE_TEXT = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
 EMPTY = "empty"
 PARSED = "parsed"

@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, which a Java-style trim removes from both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A whole value that is exactly one JSON string literal.
-_JSON_STRING_LITERAL = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"$'
+_JSON_STRING_LITERAL = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
 # A timestamp written as "yyyy-MM-dd HH:mm:ss UTC".
-_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
+_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z"
 
 
 def col_of(c) -> Column:
@@ -77,6 +77,7 @@ def utc_text(ts) -> Column:
     day = F.floor(secs / F.lit(86400))
     second_of_day = secs - day * F.lit(86400)
     date_text = F.date_from_unix_date(day.cast("int")).cast("string")
+
     def two_digits(value):
         return F.lpad(value.cast("int").cast("string"), 2, "0")
 
