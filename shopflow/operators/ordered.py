@@ -14,7 +14,9 @@ of it into one task.  These operators avoid that:
   consecutive order values; a per-(key, bucket) summary gives each bucket
   the aggregate of all earlier buckets, and the scan inside a bucket runs
   in its own task.  A key holding a third of all rows is thus spread over
-  many tasks.
+  many tasks.  Buckets are ranges of order values, so when those values
+  are unique (arrival numbers) a bucket never holds more rows than its
+  width, however the keys are skewed.
 """
 
 from __future__ import annotations
@@ -81,8 +83,10 @@ def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None, rows_per_bu
         bounds = order_range(df, order_col)
     if bounds is None:
         return None
-    lo, hi, n = bounds
-    count = buckets or min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    lo, hi, _ = bounds
+    # width <= rows_per_bucket values, so with unique order values no bucket
+    # holds more rows than that (until the bucket cap widens them)
+    count = buckets or min(MAX_BUCKETS, max(1, math.ceil((hi - lo + 1) / rows_per_bucket)))
     width = max(1, math.ceil((hi - lo + 1) / count))
     return lo, width, count
 
@@ -97,9 +101,9 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
     ``inclusive`` counts the row itself; otherwise only rows with a smaller
     order value (the exclusive form gives null where there is none; for a
     count, 0).  ``order_col`` must be an integer column without nulls, and
-    ordering among equal values is by that value only.  The number of
-    buckets is chosen so that a bucket holds about ``rows_per_bucket``
-    rows (at most ``MAX_BUCKETS`` buckets), unless given.  ``bounds`` may supply ``(min, max, count)`` of the
+    ordering among equal values is by that value only.  Unless given, the
+    number of buckets makes each bucket span at most ``rows_per_bucket``
+    order values (with at most ``MAX_BUCKETS`` buckets).  ``bounds`` may supply ``(min, max, count)`` of the
     order column, for instance from a cheap scan of the unparsed source;
     any range that covers the rows will do.
     """
