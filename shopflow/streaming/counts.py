@@ -32,7 +32,8 @@ def running_counts(messages: DataFrame) -> DataFrame:
 
 
 def running_counts_job(messages: DataFrame, out_root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
     """Keep counts per product with no expiry and publish each micro-batch's changed counts.
 
     Output: keyed count messages ``topic, msg_key, product_id, count,
@@ -46,7 +47,7 @@ def running_counts_job(messages: DataFrame, out_root: str, checkpoint: str,
         write_batch(count_messages.counts_to_messages(batch), out_root, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def published_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -57,7 +58,8 @@ def published_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def count_changelog_job(messages: DataFrame, out_root: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
     """One count update per valid message: 1, 2, 3, ... per topic and product in seq order.
 
     Each micro-batch numbers its messages per key with a skew-safe bucketed
@@ -92,7 +94,7 @@ def count_changelog_job(messages: DataFrame, out_root: str, checkpoint: str,
             batch.unpersist()
 
     writer = updates.writeStream.outputMode("append").foreachBatch(apply)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def changelog_rows(spark: SparkSession, out_root: str) -> DataFrame:

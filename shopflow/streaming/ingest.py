@@ -22,7 +22,8 @@ def event_line_stream(spark: SparkSession, path: str,
 
 
 def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Publish routed messages per topic and quarantine rejected lines, per micro-batch.
 
     Messages go to ``<out_root>/messages/batch_id=<n>/topic=<name>`` and
@@ -39,7 +40,7 @@ def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
             batch.unpersist()
 
     writer = lines.writeStream.outputMode("append").foreachBatch(publish)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def ingested_messages(spark: SparkSession, out_root: str) -> DataFrame:

@@ -28,7 +28,8 @@ def closed_window_counts(events: DataFrame, window: str = WINDOW, delay: str = W
 
 def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window: str = WINDOW,
                     delay: str = WATERMARK_DELAY, k: int = TOP_K,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    processing_time: str | None = None) -> StreamingQuery:
     """Rank and publish the top k viewed and purchased products of each closed window.
 
     Writes, per micro-batch, ranked rows to ``<out_root>/ranked`` and the
@@ -47,15 +48,16 @@ def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window:
             ranked.unpersist()
 
     writer = window_rows.writeStream.outputMode("append").foreachBatch(publish)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def quarantine_job(messages: DataFrame, out_path: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   processing_time: str | None = None) -> StreamingQuery:
     """Append the messages the product-event loader rejects to a quarantine folder."""
     writer = (parsing.rejected_product_messages(messages)
               .writeStream.format("parquet").outputMode("append").option("path", out_path))
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def record_late_events(spark: SparkSession, query: StreamingQuery, path: str) -> int:
@@ -75,7 +77,8 @@ def leaderboard_ranked(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def window_counts_job(events: DataFrame, out_path: str, checkpoint: str, window: str = WINDOW,
-                      delay: str = WATERMARK_DELAY, available_now: bool = True) -> StreamingQuery:
+                      delay: str = WATERMARK_DELAY, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Append views and purchases per (window, product) once each window closes.
 
     Only counted events (exact view or purchase, with time and product)
@@ -84,4 +87,4 @@ def window_counts_job(events: DataFrame, out_path: str, checkpoint: str, window:
     usable = counts.usable_events(events)
     rows = closed_window_counts(usable, window, delay, first_seen=False)
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", out_path)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)

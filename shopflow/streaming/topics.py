@@ -34,8 +34,9 @@ def topic_stream(spark: SparkSession, log_path: str, topics: list[str] | None =
 
 
 def copy_topics(stream: DataFrame, out_path: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True,
+                processing_time: str | None = None) -> StreamingQuery:
     """Append every record, as stored, to a Parquet folder (exactly once, via the file sink)."""
     writer = (stream.select("seq", "topic", "msg_key", "value", "published_at")
               .writeStream.format("parquet").outputMode("append").option("path", out_path))
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)

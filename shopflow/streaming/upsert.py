@@ -13,7 +13,8 @@ from shopflow.streaming.counts import COUNT_STATE_SCHEMA
 
 
 def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of count messages into a keyed count table.
 
     Keyed by (topic, product id), an update below the stored count is a
@@ -33,7 +34,7 @@ def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
         versioned.write_version(merged, table_root, batch_id)
 
     writer = updates.writeStream.outputMode("append").foreachBatch(merge)
-    return start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now, processing_time)
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
