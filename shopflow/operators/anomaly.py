@@ -2,8 +2,10 @@
 
 Traffic has a daily rhythm, so each minute is compared with the other
 minutes of the same hour of day: the baseline is their median and the
-spread their median absolute deviation (MAD), both from Spark's
-approximate percentile sketch, whose memory does not grow with the data.
+spread their median absolute deviation (MAD), both exact (interpolated)
+medians.  A baseline group holds one value per minute of that hour over
+the days covered, so its size grows with the time span, not with the
+number of events.
 A minute's robust z-score is ``0.6745 * (count - median) / MAD`` (MAD
 floored at 1 for sparse traffic); a score beyond ``threshold`` flags the
 minute as a ``spike`` or a ``drop``.  Minutes without any event count as
@@ -53,17 +55,14 @@ def minute_scores(events: DataFrame) -> DataFrame:
         "window_start", "window_end",
         F.expr("stack(2, 'views', views, 'purchases', purchases) as (metric, count)"),
         F.floor((F.unix_seconds("window_start") % 86400) / 3600).alias("_h"))
-    medians = long.groupBy("metric", "_h").agg(
-        F.percentile_approx("count", 0.5).alias("expected"))
+    medians = long.groupBy("metric", "_h").agg(F.percentile("count", 0.5).alias("expected"))
     with_median = long.join(F.broadcast(medians), ["metric", "_h"])
     spreads = (with_median.withColumn("_dev", F.abs(F.col("count") - F.col("expected")))
-               .groupBy("metric", "_h").agg(F.percentile_approx("_dev", 0.5).alias("spread")))
+               .groupBy("metric", "_h").agg(F.percentile("_dev", 0.5).alias("spread")))
     scored = with_median.join(F.broadcast(spreads), ["metric", "_h"])
     score = F.lit(0.6745) * (F.col("count") - F.col("expected")) / F.greatest(F.col("spread"), F.lit(1))
     return scored.select("window_start", "window_end", "metric", "count",
-                         F.col("expected").cast("long").alias("expected"),
-                         F.col("spread").cast("long").alias("spread"),
-                         score.alias("score"))
+                         "expected", "spread", score.alias("score"))
 
 
 def anomalous_minutes(events: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -273,6 +273,30 @@ def traffic_anomaly_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.anomalous_minutes(counts.usable_events(_events(spark, tables_dir)))
 
 
+TRAFFIC_ANOMALY_MINUTES_SQL = f"""
+WITH pm AS (
+  SELECT floor(epoch(event_time) / 60)::BIGINT AS minute,
+         count(*) FILTER (WHERE event_type = 'view') AS views,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+  FROM shop_events WHERE {_USABLE} GROUP BY 1),
+grid AS (SELECT unnest(range((SELECT min(minute) FROM pm), (SELECT max(minute) FROM pm) + 1)) AS minute),
+t AS (SELECT g.minute, coalesce(views, 0) AS views, coalesce(purchases, 0) AS purchases
+      FROM grid g LEFT JOIN pm USING (minute)),
+l AS (SELECT minute, 'views' AS metric, views AS count FROM t
+      UNION ALL SELECT minute, 'purchases', purchases FROM t),
+h AS (SELECT *, floor((minute * 60 % 86400) / 3600) AS hr FROM l),
+m AS (SELECT metric, hr, quantile_cont(count, 0.5) AS expected FROM h GROUP BY ALL),
+d AS (SELECT h.*, m.expected, abs(h.count - m.expected) AS dev FROM h JOIN m USING (metric, hr)),
+s AS (SELECT metric, hr, quantile_cont(dev, 0.5) AS spread FROM d GROUP BY ALL),
+z AS (SELECT d.*, s.spread, 0.6745 * (d.count - d.expected) / greatest(s.spread, 1) AS score
+      FROM d JOIN s USING (metric, hr))
+SELECT to_timestamp(minute * 60) AS window_start, to_timestamp(minute * 60 + 60) AS window_end,
+       metric, count, expected, spread, score,
+       CASE WHEN score > 0 THEN 'spike' ELSE 'drop' END AS direction
+FROM z WHERE abs(score) > 3.5
+"""
+
+
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: sessions that viewed, carted and purchased, with cart and purchase rates."""
     return counts.session_funnel(_events(spark, tables_dir), "1 day")
