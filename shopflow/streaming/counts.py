@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopflow.constants import OUTPUT_TOPICS
 from shopflow.operators import count_messages, parsing
-from shopflow.operators.ordered import running_aggregate
 from shopflow.operators.routing import topic_for
-from shopflow.streaming import versioned
 from shopflow.streaming.common import start, write_batch
 
-COUNT_STATE_SCHEMA = StructType([StructField("topic", StringType()),
-                                 StructField("product_id", StringType()),
-                                 StructField("count", LongType())])
-
-
 def valid_updates(messages: DataFrame) -> DataFrame:
     """Valid messages of the live counter, tagged with their output topic."""
     ids = parsing.product_ids(messages)
@@ -57,43 +53,47 @@ def published_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return count_messages.counts_to_messages(latest).select("topic", "product_id", "count", "value")
 
 
+CHANGELOG_SCHEMA = StructType([StructField("seq", LongType()),
+                               StructField("topic", StringType()),
+                               StructField("product_id", StringType()),
+                               StructField("count", LongType())])
+RUNNING_COUNT_STATE = StructType([StructField("count", LongType())])
+
+
+def _number_in_seq_order(key, batches, state):
+    """Number one key's messages of a micro-batch after the key's count so far."""
+    topic, product_id = key
+    frame = pd.concat(list(batches), ignore_index=True)
+    before = state.get[0] if state.exists else 0
+    seqs = np.sort(frame["seq"].to_numpy(dtype="int64"), kind="stable")
+    numbers = before + np.arange(1, len(seqs) + 1, dtype="int64")
+    state.update((int(numbers[-1]),))
+    yield pd.DataFrame({"seq": seqs, "topic": topic, "product_id": product_id, "count": numbers})
+
+
 def count_changelog_job(messages: DataFrame, out_root: str, checkpoint: str,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
     """One count update per valid message: 1, 2, 3, ... per topic and product in seq order.
 
-    Each micro-batch numbers its messages per key with a skew-safe bucketed
-    scan and adds the key's count so far, read from the previous version of
-    a keyed count table kept under ``<out_root>/state``.  Updates go to
-    ``<out_root>/changelog/batch_id=<n>``.  A restart continues the
-    numbering from the last committed version.
+    Each key's count so far lives in the checkpointed state store
+    (``applyInPandasWithState``, no expiry), so a restart continues the
+    numbering.  Within a micro-batch a key's messages are numbered in
+    ``seq`` order after that count; a key's rows of one micro-batch form one
+    pandas group, so micro-batch size (``maxFilesPerTrigger``,
+    ``maxOffsetsPerTrigger``) bounds the largest group.  Updates are written
+    to ``<out_root>/changelog/batch_id=<n>``, overwritten if a batch is
+    replayed.
     """
     updates = valid_updates(messages)
-    state_root = f"{out_root}/state"
-    log_root = f"{out_root}/changelog"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            previous = versioned.read_previous(spark, state_root, batch_id, COUNT_STATE_SCHEMA)
-            numbered = running_aggregate(batch, "seq", "_n", how="count",
-                                         keys=["topic", "product_id"])
-            base = previous.withColumnRenamed("count", "_before")
-            changelog = (numbered.join(base, ["topic", "product_id"], "left")
-                         .select("seq", "topic", "product_id",
-                                 (F.coalesce("_before", F.lit(0)) + F.col("_n")).alias("count")))
-            write_batch(changelog, log_root, batch_id)
-            added = batch.groupBy("topic", "product_id").agg(F.count(F.lit(1)).alias("_added"))
-            state = (previous.join(added, ["topic", "product_id"], "full_outer")
-                     .select("topic", "product_id",
-                             (F.coalesce("count", F.lit(0)) + F.coalesce("_added", F.lit(0)))
-                             .alias("count")))
-            versioned.write_version(state, state_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = updates.writeStream.outputMode("append").foreachBatch(apply)
+    numbered = updates.groupBy("topic", "product_id").applyInPandasWithState(
+        _number_in_seq_order, CHANGELOG_SCHEMA, RUNNING_COUNT_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_root}/changelog", batch_id)
+
+    writer = numbered.writeStream.outputMode("append").foreachBatch(publish)
     return start(writer, checkpoint, available_now, processing_time)
 
 

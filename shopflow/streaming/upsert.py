@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shopflow.operators import parsing
 from shopflow.streaming import versioned
 from shopflow.streaming.common import start
-from shopflow.streaming.counts import COUNT_STATE_SCHEMA
+
+COUNT_TABLE_SCHEMA = StructType([StructField("topic", StringType()),
+                                 StructField("product_id", StringType()),
+                                 StructField("count", LongType())])
 
 
 def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
@@ -26,7 +30,7 @@ def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = versioned.read_previous(spark, table_root, batch_id, COUNT_STATE_SCHEMA)
+        previous = versioned.read_previous(spark, table_root, batch_id, COUNT_TABLE_SCHEMA)
         best = batch.groupBy("topic", "product_id").agg(F.max("count").alias("_new"))
         merged = (previous.join(best, ["topic", "product_id"], "full_outer")
                   .select("topic", "product_id",
@@ -38,4 +42,4 @@ def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
 
 
 def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return versioned.read_latest(spark, table_root, COUNT_STATE_SCHEMA)
+    return versioned.read_latest(spark, table_root, COUNT_TABLE_SCHEMA)
