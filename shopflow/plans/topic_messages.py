@@ -52,7 +52,8 @@ def top_products_all_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = parsing.product_ids(_messages(spark, tables_dir).where(
         F.col("topic").isin(VIEWS_TOPIC, PURCHASES_TOPIC)))
     per = counts.product_counts(ids, by=["topic", "product_id"])
-    return ranking.top_products(per, ["topic"]).select("topic", "rank", "product_id", "count")
+    return (ranking.top_products(per, ["topic"]).select("topic", "rank", "product_id", "count")
+            .orderBy("topic", "rank"))
 
 
 def approx_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def approx_top_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate all-time top five viewed products from bounded heavy-hitter summaries."""
     ids = parsing.product_ids(_messages(spark, tables_dir).where(F.col("topic") == VIEWS_TOPIC))
     hitters = sketches.heavy_hitters(ids, "product_id")
-    return ranking.top_products(hitters, []).select("rank", "product_id", "count")
+    return ranking.top_products(hitters, []).select("rank", "product_id", "count").orderBy("rank")
 
 
 def product_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +84,9 @@ def late_message_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _messages(spark, tables_dir)
     events = parsing.product_events(messages).select("seq", "event_time")
     # the arrival-number range of the raw log bounds the scan buckets without parsing
-    return lateness.late_messages(events, bounds=order_range(messages, "seq"))
+    late = lateness.late_messages(events, bounds=order_range(messages, "seq"))
+    # in arrival order; a distributed range sort of the (few) late messages
+    return late.orderBy("seq")
 
 
 def _message_window_counts(spark, tables_dir):
