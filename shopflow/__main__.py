@@ -7,7 +7,11 @@
     python -m shopflow stream leaderboard --source TOPICS_DIR --out DIR --checkpoint DIR
 
 Streaming jobs run until stopped, one micro-batch every ``--every`` seconds,
-or with ``--once`` over what is available and then stop.
+or with ``--once`` over what is available and then stop.  With
+``--kafka SERVERS`` the counting and leaderboard jobs read the ``views`` and
+``purchases`` topics from Kafka instead of ``--source`` (the counter from the
+earliest record, the leaderboard from the latest), and every job also
+publishes its output to its Kafka topics; this needs the Kafka connector.
 """
 
 from __future__ import annotations
@@ -19,17 +23,26 @@ from shopflow.session import build_session
 
 
 def _stream(args, spark):
+    from shopflow.sources.topics import KafkaTopics
     from shopflow.streaming import counts, ingest, leaderboard, topics
+    kafka = KafkaTopics(args.kafka) if args.kafka else None
     trigger = dict(available_now=args.once, processing_time=f"{args.every} seconds")
+
+    def source(start, all_topics):
+        if kafka is not None:
+            return kafka.read_stream(spark, topics.EVENT_TOPICS, start)
+        return topics.topic_stream(spark, args.source, topics=None if all_topics else topics.EVENT_TOPICS)
+
     if args.job == "ingest":
         lines = ingest.event_line_stream(spark, args.source)
-        queries = [ingest.ingest_stream_job(lines, args.out, args.checkpoint, **trigger)]
+        queries = [ingest.ingest_stream_job(lines, args.out, args.checkpoint, publish=kafka, **trigger)]
     elif args.job == "counts":
-        stream = topics.topic_stream(spark, args.source)
-        queries = [counts.running_counts_job(stream, args.out, args.checkpoint, **trigger)]
+        queries = [counts.running_counts_job(source("earliest", False), args.out, args.checkpoint,
+                                             publish=kafka, **trigger)]
     else:
-        stream = topics.topic_stream(spark, args.source, topics=None)
-        queries = [leaderboard.leaderboard_job(stream, args.out, args.checkpoint, **trigger),
+        stream = source("latest", True)
+        queries = [leaderboard.leaderboard_job(stream, args.out, args.checkpoint, publish=kafka,
+                                               **trigger),
                    leaderboard.quarantine_job(stream, f"{args.out}/quarantine",
                                               f"{args.checkpoint}-quarantine", **trigger)]
     for query in queries:
@@ -52,6 +65,7 @@ def main(argv=None) -> int:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--once", action="store_true")
     stream.add_argument("--every", type=int, default=10)
+    stream.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 

@@ -2,9 +2,9 @@
 
 ``FileTopics`` keeps each topic as a folder of Parquet files under one
 root (``<root>/topic=<name>/``), written with ``partitionBy("topic")`` so a
-reader of one topic prunes the others at the scan.  ``KafkaTopics`` builds
-the equivalent Kafka reader and writer options; it needs the Kafka
-connector on the classpath and is not exercised by the tests.
+reader of one topic prunes the others at the scan.  ``KafkaTopics`` reads
+and writes the same messages through Kafka; it needs the Kafka connector
+on the classpath and is not exercised by the tests.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.schemas import MESSAGE_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -53,16 +52,7 @@ class KafkaTopics:
                           F.col("timestamp").alias("published_at"))
 
     def write(self, messages: DataFrame) -> None:
+        """Publish ``topic, msg_key, value`` rows, each to its ``topic`` (at least once)."""
         (messages.select("topic", F.col("msg_key").cast("string").alias("key"),
                          F.col("value").cast("string").alias("value"))
          .write.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers).save())
-
-
-def read_topic_stream(spark: SparkSession, path: str, topics: list[str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored message log read as a stream of files, with the declared message schema."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(path)
-    return df.where(F.col("topic").isin(topics)) if topics else df

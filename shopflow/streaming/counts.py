@@ -11,6 +11,7 @@ from shopflow.constants import OUTPUT_TOPICS
 from shopflow.operators import count_messages, parsing
 from shopflow.operators.ordered import running_aggregate
 from shopflow.operators.routing import topic_for
+from shopflow.sources.topics import KafkaTopics
 from shopflow.streaming import versioned
 from shopflow.streaming.common import start, write_batch
 
@@ -33,20 +34,30 @@ def running_counts(messages: DataFrame) -> DataFrame:
 
 def running_counts_job(messages: DataFrame, out_root: str, checkpoint: str,
                        available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None,
+                       publish: KafkaTopics | None = None) -> StreamingQuery:
     """Keep counts per product with no expiry and publish each micro-batch's changed counts.
 
     Output: keyed count messages ``topic, msg_key, product_id, count,
     value`` under ``<out_root>/batch_id=<n>``.  Counts live in the state
     store of the checkpoint, so a restart continues from the saved
-    offsets and counts.
+    offsets and counts.  With ``publish`` the batch's messages also go to
+    Kafka (at least once).
     """
     counts = running_counts(messages)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count_messages.counts_to_messages(batch), out_root, batch_id)
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        if publish is None:
+            write_batch(count_messages.counts_to_messages(batch), out_root, batch_id)
+            return
+        out = count_messages.counts_to_messages(batch).persist()
+        try:
+            write_batch(out, out_root, batch_id)
+            publish.write(out)
+        finally:
+            out.unpersist()
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(emit)
     return start(writer, checkpoint, available_now, processing_time)
 
 

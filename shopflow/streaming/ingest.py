@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import parsing
 from shopflow.plans.event_files import MESSAGE_COLUMNS, file_messages
 from shopflow.schemas import EVENT_LINE_SCHEMA
+from shopflow.sources.topics import KafkaTopics
 from shopflow.streaming.common import start, stream_source_path, write_batch
 
 
@@ -23,23 +24,27 @@ def event_line_stream(spark: SparkSession, path: str,
 
 def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
                       available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None,
+                      publish: KafkaTopics | None = None) -> StreamingQuery:
     """Publish routed messages per topic and quarantine rejected lines, per micro-batch.
 
     Messages go to ``<out_root>/messages/batch_id=<n>/topic=<name>`` and
     rejected lines to ``<out_root>/quarantine/batch_id=<n>``; the
-    checkpoint records which files are done.
+    checkpoint records which files are done.  With ``publish`` the messages
+    also go to their Kafka topics (at least once).
     """
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             messages = file_messages(batch).withColumn("msg_key", F.lit(None).cast("string"))
             write_batch(messages, f"{out_root}/messages", batch_id, ["topic"])
             write_batch(parsing.rejected_event_lines(batch), f"{out_root}/quarantine", batch_id)
+            if publish is not None:
+                publish.write(messages)
         finally:
             batch.unpersist()
 
-    writer = lines.writeStream.outputMode("append").foreachBatch(publish)
+    writer = lines.writeStream.outputMode("append").foreachBatch(emit)
     return start(writer, checkpoint, available_now, processing_time)
 
 

@@ -11,11 +11,13 @@ formatting them is an ordinary batch step in ``foreachBatch``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.constants import TOP_K, WATERMARK_DELAY, WINDOW
 from shopflow.operators import counts, parsing, ranking, windows
 from shopflow.operators import leaderboard as lb
+from shopflow.sources.topics import KafkaTopics
 from shopflow.streaming.common import dropped_by_watermark, start, write_batch
 
 
@@ -29,25 +31,30 @@ def closed_window_counts(events: DataFrame, window: str = WINDOW, delay: str = W
 def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window: str = WINDOW,
                     delay: str = WATERMARK_DELAY, k: int = TOP_K,
                     available_now: bool = True,
-                    processing_time: str | None = None) -> StreamingQuery:
+                    processing_time: str | None = None,
+                    publish: KafkaTopics | None = None) -> StreamingQuery:
     """Rank and publish the top k viewed and purchased products of each closed window.
 
     Writes, per micro-batch, ranked rows to ``<out_root>/ranked`` and the
     text lines to ``<out_root>/lines`` partitioned by topic, so each list
-    reaches its own topic only.
+    reaches its own topic only.  With ``publish`` the lines also go to
+    those Kafka topics (at least once).
     """
     events = parsing.product_events(messages)
     window_rows = closed_window_counts(events, window, delay)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def emit(batch: DataFrame, batch_id: int) -> None:
         ranked = ranking.top_products_per_window(batch, k=k).persist()
         try:
             write_batch(ranked, f"{out_root}/ranked", batch_id)
-            write_batch(lb.lines_by_topic(ranked), f"{out_root}/lines", batch_id, ["topic"])
+            lines = lb.lines_by_topic(ranked)
+            write_batch(lines, f"{out_root}/lines", batch_id, ["topic"])
+            if publish is not None:
+                publish.write(lines.withColumn("msg_key", F.lit(None).cast("string")))
         finally:
             ranked.unpersist()
 
-    writer = window_rows.writeStream.outputMode("append").foreachBatch(publish)
+    writer = window_rows.writeStream.outputMode("append").foreachBatch(emit)
     return start(writer, checkpoint, available_now, processing_time)
 
 
