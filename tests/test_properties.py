@@ -1,4 +1,4 @@
-"""Property tests: line splitting against a reference splitter, and shard laws."""
+"""Property tests: line splitting against a plain Python splitter, and shard laws."""
 
 import string
 
@@ -10,7 +10,7 @@ from shopflow.functions import lines as L
 from shopflow.operators.ordered import contiguous_shard
 
 
-def reference_split(line: str) -> list:
+def python_split(line: str) -> list:
     """Split on commas followed by an even number of double quotes; unquote; empty is None."""
     cuts, start = [], 0
     for i, ch in enumerate(line):
@@ -36,10 +36,10 @@ LINES = st.lists(FIELD, min_size=1, max_size=11).map(",".join)
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(LINES, min_size=40, max_size=80))
-def test_split_matches_reference(spark, lines):
+def test_split_matches_python_splitter(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, line string")
     got = {r["i"]: list(r["f"]) for r in df.select("i", L.line_fields("line").alias("f")).collect()}
-    assert got == {i: reference_split(line) for i, line in enumerate(lines)}
+    assert got == {i: python_split(line) for i, line in enumerate(lines)}
 
 
 @given(st.integers(min_value=0, max_value=5000), st.integers(min_value=1, max_value=9))
