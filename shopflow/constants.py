@@ -21,5 +21,6 @@ WINDOW = "1 minute"
 WATERMARK_DELAY = "30 seconds"
 TOP_K = 5
 
-# Text of event times in lines and messages.
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss 'UTC'"
+# Pattern of event times in lines and messages ("2024-03-04 00:04:30 UTC");
+# the zone is read from the text.
+EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopflow.constants import EVENT_TIME_FORMAT
+
 # Characters U+0000 to U+0020, which a Java-style trim removes from both ends.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
@@ -68,7 +70,7 @@ def parse_utc_text(c) -> Column:
     """
     c = col_of(c)
     return F.when(c.rlike(_UTC_TEXT),
-                  F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss z")))
+                  F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
 
 
 def utc_text(ts) -> Column:

@@ -25,7 +25,7 @@ def read_event_csv(spark: SparkSession, path: str, header: bool = False,
     """CSV event files with the declared schema; blank fields are null.
 
     Lines that do not fit the schema keep their text in ``_corrupt_record``.
-    The session time zone should be UTC, as the file's times are.
+    Times carry their zone (``UTC``), so the session time zone does not matter.
     """
     schema = StructType(EVENT_SCHEMA.fields + [StructField("_corrupt_record", StringType())])
     reader = spark.readStream if streaming else spark.read

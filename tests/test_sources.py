@@ -38,3 +38,17 @@ def test_file_topics_round_trip_and_union(spark):
     assert sorted(r["seq"] for r in views.collect()) == [1, 3]
     both = union_events(topics.read(spark, ["views"]), topics.read(spark, ["purchases"]))
     assert both.count() == 3
+
+
+def test_csv_reader_reads_times_as_utc_in_any_session_zone(spark):
+    folder = tempfile.mkdtemp(prefix="shopflow-csv-tz-")
+    # a made-up event line
+    line = "2024-03-04 00:04:30 UTC,view,1,2,,b,1.00,3,s"
+    spark.createDataFrame([(line,)], "value string").write.text(os.path.join(folder, "f"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = read_event_csv(spark, os.path.join(folder, "f")).select(
+            F.unix_seconds("event_time").alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["s"] == 1709510670
