@@ -5,6 +5,7 @@
     python -m shopflow stream ingest      --source LINES_DIR  --out DIR --checkpoint DIR
     python -m shopflow stream counts      --source TOPICS_DIR --out DIR --checkpoint DIR
     python -m shopflow stream leaderboard --source TOPICS_DIR --out DIR --checkpoint DIR
+    python -m shopflow ingest-csv --source CSV_DIR --out DIR [--checkpoint DIR]
 
 Streaming jobs run until stopped, one micro-batch every ``--every`` seconds,
 or with ``--once`` over what is available and then stop.  With
@@ -49,6 +50,20 @@ def _stream(args, spark):
         query.awaitTermination()
 
 
+def _ingest_csv(args, spark):
+    from shopflow.plans.event_files import ingest_csv_files
+    from shopflow.sources.topics import FileTopics, KafkaTopics
+    from shopflow.streaming.ingest import csv_ingest_stream_job
+    kafka = KafkaTopics(args.kafka) if args.kafka else None
+    if args.checkpoint is None:
+        ingest_csv_files(spark, args.source, FileTopics(f"{args.out}/topics"), f"{args.out}/quarantine")
+        return
+    query = csv_ingest_stream_job(spark, args.source, args.out, args.checkpoint,
+                                  available_now=args.once, processing_time=f"{args.every} seconds",
+                                  publish=kafka)
+    query.awaitTermination()
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="shopflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -66,6 +81,14 @@ def main(argv=None) -> int:
     stream.add_argument("--once", action="store_true")
     stream.add_argument("--every", type=int, default=10)
     stream.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
+    csv = sub.add_parser("ingest-csv", help="ingest raw CSV event files (streaming with --checkpoint)")
+    csv.add_argument("--source", required=True)
+    csv.add_argument("--out", required=True)
+    csv.add_argument("--checkpoint", default=None)
+    csv.add_argument("--once", action="store_true")
+    csv.add_argument("--every", type=int, default=10)
+    csv.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
+    csv.add_argument("--master", default=None)
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -80,6 +103,9 @@ def main(argv=None) -> int:
             parser.error(f"unknown job {args.job}; see 'list'")
         registry[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return 0
+    if args.command == "ingest-csv":
+        _ingest_csv(args, spark)
+        return 0
     _stream(args, spark)
     return 0
 

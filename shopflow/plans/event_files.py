@@ -20,6 +20,7 @@ from shopflow.functions import lines as L
 from shopflow.operators import ordered, parsing, routing
 from shopflow.schemas import EVENT_SCHEMA
 from shopflow.session import run_folder
+from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import FileTopics
 
 SHARDS = 4
@@ -53,6 +54,35 @@ def write_event_table(lines: DataFrame, table_path: str, quarantine_path: str) -
     parsing.rejected_event_lines(lines).write.mode("append").parquet(quarantine_path)
 
 
+def csv_messages(events: DataFrame) -> DataFrame:
+    """Routed messages of CSV rows that load: ``file_name, topic, msg_key, value``."""
+    loaded = events.where(F.col("_corrupt_record").isNull())
+    return (routing.to_messages(routing.route_events(loaded))
+            .select("file_name", "topic", F.lit(None).cast("string").alias("msg_key"), "value"))
+
+
+def csv_quarantine(events: DataFrame) -> DataFrame:
+    """CSV lines that do not load, with their file: ``file_name, line``."""
+    return (events.where(F.col("_corrupt_record").isNotNull())
+            .select("file_name", F.col("_corrupt_record").alias("line")))
+
+
+def ingest_csv_files(spark: SparkSession, csv_path: str, topics: FileTopics,
+                     quarantine_path: str) -> None:
+    """Ingest raw CSV event files: publish routed messages, quarantine lines that do not load.
+
+    Spark's CSV reader applies the declared schema; a line with another
+    field count, an unreadable time or price, or a header lands in the
+    quarantine with its file name (the CSV reader gives no line numbers).
+    """
+    events = read_event_csv(spark, csv_path).persist()
+    try:
+        topics.write(csv_messages(events))
+        csv_quarantine(events).write.mode("append").parquet(quarantine_path)
+    finally:
+        events.unpersist()
+
+
 def load_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the event lines into a typed event table (and quarantine); returns the table."""
     out = run_folder(spark, "load-event-files")

@@ -21,7 +21,7 @@ from shopflow.schemas import EVENT_LINE_SCHEMA, EVENT_SCHEMA
 
 
 def read_event_csv(spark: SparkSession, path: str, header: bool = False,
-                   streaming: bool = False) -> DataFrame:
+                   streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """CSV event files with the declared schema; blank fields are null.
 
     Lines that do not fit the schema keep their text in ``_corrupt_record``.
@@ -29,6 +29,8 @@ def read_event_csv(spark: SparkSession, path: str, header: bool = False,
     """
     schema = StructType(EVENT_SCHEMA.fields + [StructField("_corrupt_record", StringType())])
     reader = spark.readStream if streaming else spark.read
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (reader.schema(schema)
             .option("header", header)
             .option("timestampFormat", EVENT_TIME_FORMAT)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import parsing
 from shopflow.plans.event_files import MESSAGE_COLUMNS, file_messages
 from shopflow.schemas import EVENT_LINE_SCHEMA
+from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import KafkaTopics
 from shopflow.streaming.common import start, stream_source_path, write_batch
 
@@ -50,3 +51,33 @@ def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
 
 def ingested_messages(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/messages").select(*MESSAGE_COLUMNS)
+
+
+def csv_ingest_stream_job(spark: SparkSession, csv_dir: str, out_root: str, checkpoint: str,
+                          available_now: bool = True, processing_time: str | None = None,
+                          publish: KafkaTopics | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The ingest job over a folder where raw CSV event files keep arriving.
+
+    Messages go to ``<out_root>/messages/batch_id=<n>/topic=<name>`` (and to
+    Kafka with ``publish``), lines that do not load to
+    ``<out_root>/quarantine/batch_id=<n>``.
+    """
+    from shopflow.plans.event_files import csv_messages, csv_quarantine
+
+    events = read_event_csv(spark, csv_dir, streaming=True,
+                            max_files_per_trigger=max_files_per_trigger)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            messages = csv_messages(batch)
+            write_batch(messages, f"{out_root}/messages", batch_id, ["topic"])
+            write_batch(csv_quarantine(batch), f"{out_root}/quarantine", batch_id)
+            if publish is not None:
+                publish.write(messages)
+        finally:
+            batch.unpersist()
+
+    writer = events.writeStream.outputMode("append").foreachBatch(emit)
+    return start(writer, checkpoint, available_now, processing_time)

@@ -26,3 +26,19 @@ def test_stream_once(spark):
     assert main(["stream", "counts", "--source", source, "--out", f"{root}/out",
                  "--checkpoint", f"{root}/cp", "--once"]) == 0
     assert spark.read.parquet(f"{root}/out").count() > 0
+
+
+def test_ingest_csv_batch(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-cli-csv-")
+    raw = os.path.join(root, "raw")
+    os.makedirs(raw)
+    # a made-up delivery: one view, one purchase, one cart, one broken line
+    with open(os.path.join(raw, "day.csv"), "w") as out:
+        out.write("2024-03-04 00:00:01 UTC,view,1,9,toys,acme,1.00,7,s\n"
+                  "2024-03-04 00:00:02 UTC,purchase,1,9,toys,acme,1.00,7,s\n"
+                  "2024-03-04 00:00:03 UTC,cart,1,9,toys,acme,1.00,7,s\n"
+                  "2024-03-04 00:00:04 UTC,view,1\n")
+    assert main(["ingest-csv", "--source", raw, "--out", f"{root}/out"]) == 0
+    topics = sorted(r["topic"] for r in spark.read.parquet(f"{root}/out/topics").collect())
+    assert topics == ["purchases", "views"]
+    assert spark.read.parquet(f"{root}/out/quarantine").count() == 1

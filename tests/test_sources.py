@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import parsing
 from shopflow.operators.routing import union_events
+from shopflow.plans.event_files import file_messages, ingest_csv_files
 from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import FileTopics
+from shopflow.streaming.common import run_to_end
+from shopflow.streaming.ingest import csv_ingest_stream_job
 from tests.conftest import tables_dir
 
 
@@ -52,3 +55,43 @@ def test_csv_reader_reads_times_as_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row["s"] == 1709510670
+
+
+def _write_event_files(spark, folder):
+    """The stored event lines written back as raw CSV files, one per delivery."""
+    lines = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "event_file_lines.parquet"))
+    by_file = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r["file_name"], []).append(r["line"])
+    for name, texts in by_file.items():
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            out.write("\n".join(texts) + "\n")
+
+
+def test_csv_ingest_publishes_the_same_messages_as_the_line_parser(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-csv-ingest-")
+    raw = os.path.join(root, "raw")
+    os.makedirs(raw)
+    _write_event_files(spark, raw)
+    topics = FileTopics(os.path.join(root, "topics"))
+    ingest_csv_files(spark, raw, topics, os.path.join(root, "quarantine"))
+    got = topics.read(spark).select("topic", "value")
+    lines = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "event_file_lines.parquet"))
+    want = file_messages(lines).select("topic", "value")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine")).count()
+    assert quarantined == parsing.rejected_event_lines(lines).count()
+
+
+def test_csv_ingest_stream(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-csv-stream-")
+    raw = os.path.join(root, "raw")
+    os.makedirs(raw)
+    _write_event_files(spark, raw)
+    run_to_end(csv_ingest_stream_job(spark, raw, os.path.join(root, "out"), os.path.join(root, "cp"),
+                                     max_files_per_trigger=5))
+    got = spark.read.parquet(os.path.join(root, "out", "messages")).select("topic", "value")
+    lines = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "event_file_lines.parquet"))
+    assert got.exceptAll(file_messages(lines).select("topic", "value")).count() == 0
+    assert got.count() == file_messages(lines).count()
