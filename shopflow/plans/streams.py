@@ -80,7 +80,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute product counts of the event table read as a stream, for closed windows."""
     out = run_folder(spark, "stream-window-counts")
     events = (spark.readStream.schema(SHOP_EVENT_SCHEMA)
-              .parquet(stream_source_path(tables.table_path(tables_dir, tables.SHOP_EVENTS))))
+              .parquet(stream_source_path(spark, tables.table_path(tables_dir, tables.SHOP_EVENTS))))
     run_to_end(leaderboard.window_counts_job(events, f"{out}/windows", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/windows")
 

@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path for a file stream source that reads exactly ``path``, a file or a folder.
 
     The file stream source treats a plain path as its base folder, so a
     single stored file is given as a glob that matches only itself.  A
-    path that is already a glob is kept.
+    folder (whose partition folders the source discovers) and a path that
+    is already a glob are kept.
     """
     path = path.rstrip("/")
-    if any(ch in path for ch in "*?[{"):
+    if any(ch in path for ch in "*?[{") or not _is_file(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def spread_stream(stream: DataFrame, stored_path: str, keys: list[str]) -> DataFrame:
     """Hash a stream's rows over the cores when its stored source has fewer splits.
 

@@ -20,7 +20,7 @@ def event_line_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(EVENT_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,

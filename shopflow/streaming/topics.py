@@ -25,7 +25,7 @@ def topic_stream(spark: SparkSession, log_path: str, topics: list[str] | None =
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(log_path))
+    stream = reader.parquet(stream_source_path(spark, log_path))
     if topics:
         stream = stream.where(F.col("topic").isin(topics))
     if after_seq is not None:

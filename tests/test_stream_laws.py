@@ -64,3 +64,17 @@ def test_upsert_over_batches_with_restart(spark):
         stream = topics.topic_stream(spark, f"{landing}/delivery-*", topics=None, max_files_per_trigger=1)
         run_to_end(upsert.upsert_counts_job(stream, f"{root}/table", f"{root}/cp"))
     assert_same(upsert.current_table(spark, f"{root}/table"), streams.UPSERT_COUNT_TABLE_SQL, d)
+
+
+def test_ingest_feeds_the_running_counts_through_the_file_transport(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-chain-")
+    d = tables_dir("sf0.01")
+    lines = ingest.event_line_stream(spark, f"{d}/event_file_lines.parquet")
+    run_to_end(ingest.ingest_stream_job(lines, f"{root}/ingest", f"{root}/cp1"))
+    published = topics.topic_stream(spark, f"{root}/ingest/messages")
+    run_to_end(stream_counts.running_counts_job(published, f"{root}/counts", f"{root}/cp2"))
+    streamed = stream_counts.published_counts(spark, f"{root}/counts").select("topic", "product_id", "count")
+    batch = stream_counts.running_counts(
+        spark.read.parquet(f"{root}/ingest/messages").withColumn("seq", F.lit(None).cast("long")))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select("topic", "product_id", "count")).count() == 0
