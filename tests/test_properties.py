@@ -1,5 +1,8 @@
-"""Property tests: line splitting against a plain Python splitter, and shard laws."""
+"""Property tests: line splitting and message readings against plain Python, and shard laws."""
 
+import datetime as dt
+import json
+import re
 import string
 
 from hypothesis import HealthCheck, given, settings
@@ -7,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopflow.functions import lines as L
+from shopflow.operators import parsing
 from shopflow.operators.ordered import contiguous_shard
+from shopflow.schemas import MESSAGE_SCHEMA
 
 
 def python_split(line: str) -> list:
@@ -60,3 +65,58 @@ def test_contiguous_shard_expression_matches_rule(spark, rows, shards):
            .orderBy("i").collect()]
     q = rows // shards
     assert got == [shards - 1 if q == 0 else min(i // q, shards - 1) for i in range(rows)]
+
+
+def python_counter(value):
+    """The live counter's reading: product id of a valid message, else None."""
+    if value is None:
+        return None
+    stripped = value.replace('"', "")
+    while stripped.endswith(","):
+        stripped = stripped[:-1]
+    parts = stripped.split(",")
+    return parts[2] if len(parts) >= 9 else None
+
+
+def python_consumer(value):
+    """The leaderboard consumer's reading: (event_type, product_id, category) or None."""
+    if value is None:
+        return None
+    text = value
+    literal = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+    if re.fullmatch(literal, value):
+        text = json.loads(value)
+    parts = [p.strip("".join(chr(c) for c in range(0x21))) for p in text.split(",")]
+    if len(parts) < 6 or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC", parts[0]):
+        return None
+    try:
+        dt.datetime.strptime(parts[0], "%Y-%m-%d %H:%M:%S UTC")
+    except ValueError:
+        return None
+    return parts[1], parts[2], parts[4] or None
+
+
+MESSAGE_PART = st.one_of(
+    st.sampled_from(["2024-03-04 00:04:30 UTC", " 2024-03-04 00:04:30 UTC\t", "2024-13-04 00:04:30 UTC",
+                     "view", " view ", "purchase", "", "caf\\u00e9", "a\\\"b", "\\x", "toys"]),
+    st.text(alphabet=' ,"abc19\t', max_size=4),
+)
+# made-up messages: fields joined by commas, sometimes wrapped as a JSON string
+MESSAGES = st.one_of(
+    st.none(),
+    st.lists(MESSAGE_PART, min_size=0, max_size=11).map(",".join),
+    st.lists(MESSAGE_PART, min_size=0, max_size=11).map(lambda p: '"' + ",".join(p) + '"'),
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(MESSAGES, min_size=40, max_size=80))
+def test_message_readings_match_python(spark, values):
+    rows = [(i, "views", None, v, None) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    counted = {r["seq"]: r["product_id"] for r in parsing.product_ids(df).collect()}
+    assert counted == {i: python_counter(v) for i, v in enumerate(values) if python_counter(v) is not None}
+    loaded = {r["seq"]: (r["event_type"], r["product_id"], r["category_code"])
+              for r in parsing.product_events(df).collect()}
+    want = {i: python_consumer(v) for i, v in enumerate(values)}
+    assert loaded == {i: w for i, w in want.items() if w is not None}
