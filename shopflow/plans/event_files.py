@@ -18,13 +18,13 @@ from shopflow import tables
 from shopflow.constants import PURCHASE, VIEW
 from shopflow.functions import lines as L
 from shopflow.operators import ordered, parsing, routing
+from shopflow.operators.ingest import MESSAGE_COLUMNS, csv_messages, csv_quarantine, file_messages
 from shopflow.schemas import EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import FileTopics
 
 SHARDS = 4
-MESSAGE_COLUMNS = ["file_name", "line_no", "topic", "value"]
 TYPED_LINE_SCHEMA = StructType([StructField("file_name", StringType()),
                                 StructField("line_no", LongType())] + EVENT_SCHEMA.fields)
 
@@ -33,12 +33,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_table(spark, tables_dir, tables.EVENT_FILE_LINES, spread=True)
 
 
-def file_messages(lines: DataFrame) -> DataFrame:
-    """Routed messages of the lines that load: ``file_name, line_no, topic, value``."""
-    typed = parsing.load_event_lines(lines)
-    return routing.to_messages(routing.route_events(typed)).select(*MESSAGE_COLUMNS)
-
-
 def run_ingest(lines: DataFrame, topics: FileTopics, quarantine_path: str) -> None:
     """The ingest job: publish routed messages per topic and quarantine rejected lines.
 
@@ -54,19 +48,6 @@ def write_event_table(lines: DataFrame, table_path: str, quarantine_path: str) -
     parsing.rejected_event_lines(lines).write.mode("append").parquet(quarantine_path)
 
 
-def csv_messages(events: DataFrame) -> DataFrame:
-    """Routed messages of CSV rows that load: ``file_name, topic, msg_key, value``."""
-    loaded = events.where(F.col("_corrupt_record").isNull())
-    return (routing.to_messages(routing.route_events(loaded))
-            .select("file_name", "topic", F.lit(None).cast("string").alias("msg_key"), "value"))
-
-
-def csv_quarantine(events: DataFrame) -> DataFrame:
-    """CSV lines that do not load, with their file: ``file_name, line``."""
-    return (events.where(F.col("_corrupt_record").isNotNull())
-            .select("file_name", F.col("_corrupt_record").alias("line")))
-
-
 def ingest_csv_files(spark: SparkSession, csv_path: str, topics: FileTopics,
                      quarantine_path: str) -> None:
     """Ingest raw CSV event files: publish routed messages, quarantine lines that do not load.

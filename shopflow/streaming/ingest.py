@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import parsing
-from shopflow.plans.event_files import MESSAGE_COLUMNS, file_messages
+from shopflow.operators.ingest import MESSAGE_COLUMNS, csv_messages, csv_quarantine, file_messages
 from shopflow.schemas import EVENT_LINE_SCHEMA
 from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import KafkaTopics
@@ -63,8 +63,6 @@ def csv_ingest_stream_job(spark: SparkSession, csv_dir: str, out_root: str, chec
     Kafka with ``publish``), lines that do not load to
     ``<out_root>/quarantine/batch_id=<n>``.
     """
-    from shopflow.plans.event_files import csv_messages, csv_quarantine
-
     events = read_event_csv(spark, csv_dir, streaming=True,
                             max_files_per_trigger=max_files_per_trigger)
 

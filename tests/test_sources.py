@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import parsing
 from shopflow.operators.routing import union_events
-from shopflow.plans.event_files import file_messages, ingest_csv_files
+from shopflow.operators.ingest import file_messages
+from shopflow.plans.event_files import ingest_csv_files
 from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import FileTopics
 from shopflow.streaming.common import run_to_end
