@@ -15,8 +15,15 @@ from shopflow.constants import METRICS, TOP_K
 
 def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int = TOP_K,
           rank_col: str = "rank") -> DataFrame:
-    w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by \
-        else Window.orderBy(*order_by)
+    """The first k rows per group in ``order_by`` order, numbered from 1 in ``rank_col``.
+
+    Without groups this is ``orderBy().limit(k)`` (each partition keeps its
+    first k, then they are merged), and only those k rows are numbered.
+    """
+    if not partition_by:
+        first = df.orderBy(*order_by).limit(k)
+        return first.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
+    w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k))
 
