@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import tables
+from shopflow.plans import shop_events, topic_messages
 from shopflow.schemas import SHOP_EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.streaming import counts as stream_counts
@@ -152,18 +153,11 @@ def _closed(sql: str, time_sql: str) -> str:
     return f"""SELECT * FROM ({sql}) WHERE window_end <= ({time_sql}) - INTERVAL 30 SECOND"""
 
 
-def _leaderboard_job_sql() -> str:
-    from shopflow.plans.topic_messages import LEADERBOARD_BATCH_SQL, PRODUCT_EVENTS_SQL
-    latest = f"SELECT max(event_time) FROM ({PRODUCT_EVENTS_SQL})"
-    return _closed(LEADERBOARD_BATCH_SQL, latest)
+LEADERBOARD_JOB_SQL = _closed(
+    topic_messages.LEADERBOARD_BATCH_SQL,
+    f"SELECT max(event_time) FROM ({topic_messages.PRODUCT_EVENTS_SQL})")
 
-
-def _stream_window_counts_sql() -> str:
-    from shopflow.plans.shop_events import WINDOW_COUNTS_SQL
-    latest = """SELECT max(event_time) FROM shop_events WHERE event_time IS NOT NULL
-                AND product_id IS NOT NULL AND event_type IN ('view', 'purchase')"""
-    return _closed(WINDOW_COUNTS_SQL, latest)
-
-
-LEADERBOARD_JOB_SQL = _leaderboard_job_sql()
-STREAM_WINDOW_COUNTS_SQL = _stream_window_counts_sql()
+STREAM_WINDOW_COUNTS_SQL = _closed(
+    shop_events.WINDOW_COUNTS_SQL,
+    """SELECT max(event_time) FROM shop_events WHERE event_time IS NOT NULL
+       AND product_id IS NOT NULL AND event_type IN ('view', 'purchase')""")
