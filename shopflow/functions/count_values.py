@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import col_of
+from shopflow.schemas import COUNT_VALUE_DDL
 
-_PARSE_SCHEMA = "productId string, count bigint, _corrupt string"
+_PARSE_SCHEMA = COUNT_VALUE_DDL + ", _corrupt string"
 # productId must be a JSON string, not a number coerced to text.
 _STRING_PRODUCT_ID = r'"productId"\s*:\s*"'
 

@@ -1,15 +1,19 @@
 """Locating the shop's stored tables.
 
 Every table is one Parquet dataset named ``<table>.parquet`` inside a
-tables folder that callers pass in.  Reads never infer anything beyond the
-Parquet schema, and the column pruning and filter push-down of the Parquet
-scan apply to every job built on them.
+tables folder that callers pass in.  Tables are read with their declared
+schema, so a file whose columns drifted fails at the scan instead of being
+silently reinterpreted; the column pruning and filter push-down of the
+Parquet scan apply to every job built on them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.schemas import (EVENT_LINE_SCHEMA, LEADERBOARD_REPORT_SCHEMA, MESSAGE_SCHEMA,
+                              SHOP_EVENT_SCHEMA, WINDOW_PARTIAL_SCHEMA)
+
 SHOP_EVENTS = "shop_events"
 EVENT_FILE_LINES = "event_file_lines"
 TOPIC_RECORDS = "topic_records"
@@ -22,6 +26,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+SCHEMAS = {
+    SHOP_EVENTS: SHOP_EVENT_SCHEMA,
+    EVENT_FILE_LINES: EVENT_LINE_SCHEMA,
+    TOPIC_RECORDS: MESSAGE_SCHEMA,
+    COUNT_RECORDS: MESSAGE_SCHEMA,
+    WINDOW_PARTIALS: WINDOW_PARTIAL_SCHEMA,
+    LEADERBOARD_REPORTS: LEADERBOARD_REPORT_SCHEMA,
+}
+
 # Columns that identify a row of each table, used to spread a small input.
 ROW_KEYS = {
     SHOP_EVENTS: ["seq"],
@@ -37,7 +50,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     ``spread`` is for jobs whose first stage is heavy per-row work (text
     parsing): see ``spread_small_input``.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     return spread_small_input(df, ROW_KEYS.get(name)) if spread else df
 
 
