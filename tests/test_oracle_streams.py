@@ -1,8 +1,15 @@
 """Streaming jobs: their final output equals the DuckDB statement of the batch result."""
 
+import tempfile
+
 import pytest
 
 from shopflow.plans import event_files, streams
+from shopflow.plans.event_files import REJECTED_EVENT_LINES_SQL, run_ingest
+from shopflow.plans.topic_messages import REJECTED_PRODUCT_MESSAGES_SQL
+from shopflow.sources.topics import FileTopics
+from shopflow.streaming import leaderboard, topics
+from shopflow.streaming.common import run_to_end
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
@@ -23,3 +30,18 @@ CASES = [
 def test_stream_matches_sql(spark, folder, job, sql):
     d = tables_dir(folder)
     assert_same(getattr(streams, job)(spark, d), sql, d)
+
+
+def test_leaderboard_quarantine_holds_the_rejected_messages(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="shopflow-quarantine-")
+    stream = topics.topic_stream(spark, f"{d}/topic_records.parquet", topics=None)
+    run_to_end(leaderboard.quarantine_job(stream, f"{root}/q", f"{root}/cp"))
+    assert_same(spark.read.parquet(f"{root}/q"), REJECTED_PRODUCT_MESSAGES_SQL, d)
+
+
+def test_batch_ingest_quarantines_the_rejected_lines(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="shopflow-ingest-q-")
+    run_ingest(spark.read.parquet(f"{d}/event_file_lines.parquet"), FileTopics(f"{root}/t"), f"{root}/q")
+    assert_same(spark.read.parquet(f"{root}/q"), REJECTED_EVENT_LINES_SQL, d)
