@@ -62,7 +62,12 @@ def running_counts_job(messages: DataFrame, out_root: str, checkpoint: str,
 
 
 def published_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current counts from the published updates: the largest count per topic and product."""
+    """Current counts from the published updates: the largest count per topic and product.
+
+    This reads every batch folder, so its cost grows with the number of
+    micro-batches; a long-running deployment serves readers from the keyed
+    table that ``shopflow.streaming.upsert.upsert_counts_job`` maintains.
+    """
     updates = spark.read.parquet(out_root)
     latest = updates.groupBy("topic", "product_id").agg(F.max("count").alias("count"))
     return count_messages.counts_to_messages(latest).select("topic", "product_id", "count", "value")
