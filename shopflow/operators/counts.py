@@ -22,7 +22,10 @@ def view_purchase_aggs():
 
 
 def product_counts(ids: DataFrame, by=("topic", "product_id")) -> DataFrame:
-    """Number of rows per key; one partial/final hash aggregate, so a hot product is pre-counted map-side."""
+    """Number of rows per key.
+
+    One partial/final hash aggregate, so a hot product is pre-counted map-side.
+    """
     return ids.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -64,6 +67,7 @@ def session_funnel(events: DataFrame, window: str = "1 day") -> DataFrame:
         F.sum("v").cast("long").alias("viewed"),
         F.sum("c").cast("long").alias("carted"),
         F.sum("p").cast("long").alias("purchased"))
+
     def rate(step):
         return F.when(F.col("viewed") > 0, F.col(step) / F.col("viewed"))
 
