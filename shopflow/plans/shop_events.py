@@ -152,13 +152,15 @@ def leaderboard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LEADERBOARD_REPORT_SQL = f"""
-WITH r AS ({_ranked_sql(60)})
+WITH r AS ({_ranked_sql(60)}),
+i AS (SELECT *, product_id || ' (' || coalesce(category_code, 'null') || '), ' AS item FROM r)
 SELECT window_start, window_end,
-       'views:' || coalesce(string_agg(CASE WHEN metric = 'views' THEN product_id || ' (' || coalesce(category_code, 'null') || '), ' END, '' ORDER BY rank), '')
-       || ' | purchases:' ||
-       coalesce(string_agg(CASE WHEN metric = 'purchases' THEN product_id || ' (' || coalesce(category_code, 'null') || '), ' END, '' ORDER BY rank), '')
+       'views:'
+       || coalesce(string_agg(CASE WHEN metric = 'views' THEN item END, '' ORDER BY rank), '')
+       || ' | purchases:'
+       || coalesce(string_agg(CASE WHEN metric = 'purchases' THEN item END, '' ORDER BY rank), '')
        AS report
-FROM r GROUP BY window_start, window_end
+FROM i GROUP BY window_start, window_end
 """
 
 
