@@ -76,3 +76,19 @@ def session_funnel(events: DataFrame, window: str = "1 day") -> DataFrame:
                              "sessions", "viewed", "carted", "purchased",
                              rate("carted").alias("cart_rate"),
                              rate("purchased").alias("purchase_rate"))
+
+
+def brand_window_counts(events: DataFrame, window: str = "1 day") -> DataFrame:
+    """Views, purchases and distinct products per time window and brand (exact text).
+
+    Brands are compared exactly as written (case, spaces, non-ASCII), and
+    rows without a brand are left out.  The distinct product count is
+    Spark's two-phase distinct aggregation, which first reduces to
+    (window, brand, product) so a busy brand is split across tasks.
+    """
+    usable = usable_events(events).where(F.col("brand").isNotNull())
+    return (usable.groupBy(F.window("event_time", window).alias("window"), "brand")
+            .agg(*view_purchase_aggs(), F.countDistinct("product_id").alias("products"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"),
+                    "brand", "views", "purchases", "products"))

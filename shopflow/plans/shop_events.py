@@ -321,3 +321,20 @@ SELECT window_start, window_start + INTERVAL 1 DAY AS window_end,
        CASE WHEN sum(v) > 0 THEN sum(p) / sum(v) END AS purchase_rate
 FROM s GROUP BY window_start
 """
+
+
+def brand_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and brand (exact text): views, purchases and distinct products."""
+    return counts.brand_window_counts(_events(spark, tables_dir), "1 day")
+
+
+BRAND_DAILY_COUNTS_SQL = f"""
+SELECT to_timestamp(floor(epoch(event_time) / 86400) * 86400) AS window_start,
+       to_timestamp(floor(epoch(event_time) / 86400) * 86400 + 86400) AS window_end,
+       brand,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT product_id) AS products
+FROM shop_events WHERE {_USABLE} AND brand IS NOT NULL
+GROUP BY ALL
+"""
