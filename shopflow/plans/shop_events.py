@@ -338,3 +338,26 @@ SELECT to_timestamp(floor(epoch(event_time) / 86400) * 86400) AS window_start,
 FROM shop_events WHERE {_USABLE} AND brand IS NOT NULL
 GROUP BY ALL
 """
+
+
+def top_products_per_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most viewed products for each UTC hour of the day, over all days."""
+    views = _events(spark, tables_dir).where(
+        (F.col("event_type") == "view") & F.col("product_id").isNotNull()
+        & F.col("event_time").isNotNull())
+    hour = F.floor((F.unix_seconds("event_time") % 86400) / 3600).cast("int")
+    per = views.groupBy(hour.alias("hour"), "product_id").agg(F.count(F.lit(1)).alias("views"))
+    return ranking.top_products(per, ["hour"], "views").select("hour", "rank", "product_id", "views")
+
+
+TOP_PRODUCTS_PER_HOUR_OF_DAY_SQL = """
+SELECT hour,
+       CAST(row_number() OVER (PARTITION BY hour ORDER BY views DESC, product_id) AS INTEGER) AS rank,
+       product_id, views
+FROM (SELECT CAST(floor((epoch(event_time) % 86400) / 3600) AS INTEGER) AS hour, product_id,
+             count(*) AS views
+      FROM shop_events
+      WHERE event_type = 'view' AND product_id IS NOT NULL AND event_time IS NOT NULL
+      GROUP BY ALL)
+QUALIFY rank <= 5
+"""
