@@ -78,3 +78,42 @@ def test_ingest_feeds_the_running_counts_through_the_file_transport(spark):
         spark.read.parquet(f"{root}/ingest/messages").withColumn("seq", F.lit(None).cast("long")))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select("topic", "product_id", "count")).count() == 0
+
+
+def _forget_last_commit(checkpoint):
+    """Make the next start re-run the last batch, as after a crash before its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_leave_outputs_unchanged(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="shopflow-replay-")
+    landing = os.path.join(root, "landing")
+    _split(spark, f"{d}/topic_records.parquet", landing, 2, "seq")
+    _split(spark, f"{d}/count_records.parquet", os.path.join(root, "counts-landing"), 2, "seq")
+
+    def run_changelog():
+        stream = topics.topic_stream(spark, f"{landing}/delivery-*", max_files_per_trigger=1)
+        return run_to_end(stream_counts.count_changelog_job(stream, f"{root}/log", f"{root}/cp1"))
+
+    def run_upsert():
+        stream = topics.topic_stream(spark, f"{root}/counts-landing/delivery-*", topics=None,
+                                     max_files_per_trigger=1)
+        return run_to_end(upsert.upsert_counts_job(stream, f"{root}/table", f"{root}/cp2"))
+
+    run_changelog()
+    run_upsert()
+    replayed = _forget_last_commit(f"{root}/cp1")
+    assert replayed >= 1
+    q = run_changelog()
+    assert q.lastProgress["batchId"] == replayed
+    assert_same(stream_counts.changelog_rows(spark, f"{root}/log"), streams.COUNT_CHANGELOG_JOB_SQL, d)
+    _forget_last_commit(f"{root}/cp2")
+    run_upsert()
+    assert_same(upsert.current_table(spark, f"{root}/table"), streams.UPSERT_COUNT_TABLE_SQL, d)
