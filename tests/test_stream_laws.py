@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.plans import event_files, streams
 from shopflow.streaming import counts as stream_counts
-from shopflow.streaming import ingest, topics, upsert
+from shopflow.streaming import ingest, leaderboard, topics, upsert
 from shopflow.streaming.common import run_to_end
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
@@ -117,3 +117,17 @@ def test_replayed_batches_leave_outputs_unchanged(spark):
     _forget_last_commit(f"{root}/cp2")
     run_upsert()
     assert_same(upsert.current_table(spark, f"{root}/table"), streams.UPSERT_COUNT_TABLE_SQL, d)
+
+
+def test_replayed_window_closing_batch_emits_the_same_lines(spark):
+    d = tables_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="shopflow-replay-board-")
+
+    def run():
+        stream = topics.topic_stream(spark, f"{d}/topic_records.parquet", topics=None)
+        return run_to_end(leaderboard.leaderboard_job(stream, f"{root}/out", f"{root}/cp"))
+
+    run()
+    replayed = _forget_last_commit(f"{root}/cp")
+    assert run().lastProgress["batchId"] == replayed
+    assert_same(leaderboard.leaderboard_lines(spark, f"{root}/out"), streams.LEADERBOARD_JOB_SQL, d)
