@@ -120,3 +120,62 @@ def test_message_readings_match_python(spark, values):
               for r in parsing.product_events(df).collect()}
     want = {i: python_consumer(v) for i, v in enumerate(values)}
     assert loaded == {i: w for i, w in want.items() if w is not None}
+
+
+def python_line(line):
+    """Status of an event line and, when it loads, its (event_type, brand, price text)."""
+    if line.endswith("\r"):
+        line = line[:-1]
+    if line == "":
+        return "empty", None
+    fields = python_split(line)
+    if len(fields) != 9 or fields[0] is None:
+        return "rejected", None
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC", fields[0]):
+        return "rejected", None
+    try:
+        dt.datetime.strptime(fields[0], "%Y-%m-%d %H:%M:%S UTC")
+    except ValueError:
+        return "rejected", None
+    price = fields[6]
+    if price is not None and not re.fullmatch(r"[+-]?[0-9]{1,10}(\.[0-9]{1,2})?", price):
+        return "rejected", None
+    return "parsed", (fields[1], fields[5], price)
+
+
+LINE_FIELD = st.one_of(
+    st.sampled_from(["2024-03-04 00:04:30 UTC", "2024-02-30 00:04:30 UTC", "view", "purchase",
+                     "12.50", "7", "1.234", "abc", "", '"north, south"', '""', '"x"', "\r"]),
+    st.text(alphabet='ab ,"1.', max_size=4),
+)
+TEMPLATE = ["2024-03-04 00:04:30 UTC", "view", "1", "2", "", "b", "1.00", "3", "s"]
+
+
+def _perturb(change):
+    index, value = change
+    fields = list(TEMPLATE)
+    fields[index] = value
+    return ",".join(fields)
+
+
+# made-up event lines: a valid line with one field replaced, often malformed on purpose
+LINES_WITH_TIME = st.tuples(st.integers(min_value=0, max_value=8), LINE_FIELD).map(_perturb)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(LINES_WITH_TIME, st.lists(LINE_FIELD, max_size=10).map(",".join)),
+                min_size=40, max_size=80))
+def test_line_status_matches_python(spark, lines):
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    status = {r["line_no"]: r["status"] for r in parsing.classify_event_lines(df).collect()}
+    assert status == {i: python_line(line)[0] for i, line in enumerate(lines)}
+    loaded = {r["line_no"]: (r["event_type"], r["brand"], None if r["price"] is None else r["price"])
+              for r in parsing.load_event_lines(df).collect()}
+    for i, line in enumerate(lines):
+        state, fields = python_line(line)
+        if state == "parsed":
+            event_type, brand, price = fields
+            got = loaded[i]
+            assert got[0] == event_type and got[1] == brand
+            assert (got[2] is None) == (price is None)
