@@ -70,7 +70,7 @@ def quarantine_job(messages: DataFrame, out_path: str, checkpoint: str,
 def record_late_events(spark: SparkSession, query: StreamingQuery, path: str) -> int:
     """Write the number of late rows the query dropped in this run (one row) and return it."""
     dropped = dropped_by_watermark(query)
-    spark.createDataFrame([(query.runId and str(query.runId), dropped)],
+    spark.createDataFrame([(str(query.runId), dropped)],
                           "run_id string, dropped bigint").write.mode("append").parquet(path)
     return dropped
 
