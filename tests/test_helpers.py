@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import top_k, top_products
+from shopflow.streaming import versioned
 from shopflow.streaming.common import stream_source_path
 from shopflow.tables import spread_small_input
 from tests.conftest import tables_dir
@@ -42,3 +44,15 @@ def test_stream_source_path_globs_only_single_files(spark):
     assert stream_source_path(spark, file_path) == file_path[:-1] + "[t]"
     assert stream_source_path(spark, os.path.join(folder, "table")) == os.path.join(folder, "table")
     assert stream_source_path(spark, f"{folder}/delivery-*") == f"{folder}/delivery-*"
+
+
+def test_versioned_table_reads_only_complete_versions(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-versions-")
+    schema = "k string, n long"
+    versioned.write_version(spark.createDataFrame([("a", 1)], schema), root, 0)
+    versioned.write_version(spark.createDataFrame([("a", 2)], schema), root, 1)
+    os.makedirs(os.path.join(root, "version=2"))  # a version whose write never finished
+    assert versioned.latest_version(spark, root) == 1
+    assert versioned.read_latest(spark, root, spark.createDataFrame([], schema).schema).first()["n"] == 2
+    with pytest.raises(RuntimeError):
+        versioned.read_previous(spark, root, 5, spark.createDataFrame([], schema).schema)
