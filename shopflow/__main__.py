@@ -69,17 +69,18 @@ def main(argv=None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the batch jobs")
     run = sub.add_parser("run", help="run a batch job and write its result as Parquet")
-    run.add_argument("job")
-    run.add_argument("--tables", required=True)
-    run.add_argument("--out", required=True)
-    run.add_argument("--master", default=None)
+    run.add_argument("job", help="a name from 'list'")
+    run.add_argument("--tables", required=True, help="folder holding the stored tables")
+    run.add_argument("--out", required=True, help="new folder for the result")
+    run.add_argument("--master", default=None, help="Spark master (default local[*])")
     stream = sub.add_parser("stream", help="run a streaming job")
     stream.add_argument("job", choices=["ingest", "counts", "leaderboard"])
-    stream.add_argument("--source", required=True)
-    stream.add_argument("--out", required=True)
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--once", action="store_true")
-    stream.add_argument("--every", type=int, default=10)
+    stream.add_argument("--source", required=True,
+                        help="event lines (ingest) or message log (counts, leaderboard)")
+    stream.add_argument("--out", required=True, help="output folder")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    stream.add_argument("--every", type=int, default=10, help="seconds between micro-batches")
     stream.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     csv = sub.add_parser("ingest-csv", help="ingest raw CSV event files (streaming with --checkpoint)")
     csv.add_argument("--source", required=True)
@@ -89,7 +90,7 @@ def main(argv=None) -> int:
     csv.add_argument("--every", type=int, default=10)
     csv.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     csv.add_argument("--master", default=None)
-    stream.add_argument("--master", default=None)
+    stream.add_argument("--master", default=None, help="Spark master (default local[*])")
     args = parser.parse_args(argv)
 
     from shopflow.plans.catalog import jobs
