@@ -20,7 +20,7 @@ def csv_messages(events: DataFrame) -> DataFrame:
     """Routed messages of CSV rows that load: ``file_name, topic, msg_key, value``."""
     loaded = events.where(F.col("_corrupt_record").isNull())
     return (routing.to_messages(routing.route_events(loaded))
-            .select("file_name", "topic", F.lit(None).cast("string").alias("msg_key"), "value"))
+            .select("file_name", "topic", "msg_key", "value"))
 
 
 def csv_quarantine(events: DataFrame) -> DataFrame:

@@ -53,5 +53,10 @@ def event_line(prefix: str = "") -> Column:
 
 
 def to_messages(routed: DataFrame) -> DataFrame:
-    """Routed events as messages: the CSV line wrapped as a JSON string in ``value``."""
-    return routed.withColumn("value", to_json_string(event_line()))
+    """Routed events as messages: the CSV line wrapped as a JSON string in ``value``.
+
+    Adds ``msg_key`` (producers send no key, so it is null) next to the
+    event's ``topic``; with the event's ``seq`` the row has the message shape.
+    """
+    return (routed.withColumn("msg_key", F.lit(None).cast("string"))
+            .withColumn("value", to_json_string(event_line())))
