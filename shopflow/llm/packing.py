@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm.common import read_corpus, saved
+from shopflow.llm.common import in_parts, read_corpus, saved
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Encoded text chunks that one Python worker remembers.
-MEMO_CHUNKS = 400_000
+MEMO_CHUNKS = 150_000
 MEMO_CHARS = 64
 # A token never spans a space that a visible character follows, except at its start.
 CHUNK_START = re.compile(r" (?=\S)")
@@ -93,34 +93,32 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = ChunkEncoder(tokenizer), np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                rows, ids = [], []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, encoded in enumerate(encoder.encode(texts)):
-                    encoded += end
-                    total = len(encoded) // 4
-                    bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                    if bounds[-1] != total:
-                        bounds.append(total)
-                    for piece, (start, stop) in enumerate(zip(bounds, bounds[1:])):
-                        content = encoded[4 * start:4 * stop]
-                        length = stop - start
-                        rows.append((doc, piece, start, length, zlib.crc32(content), seen[length]))
-                        seen[length] += 1
-                        if keep_ids:
-                            ids.append(np.frombuffer(content, "<i4"))
-                doc, piece, start, length, crc, nth = map(np.array, zip(*rows))
-                columns = {
-                    "doc_id": part.column("doc_id").take(pa.array(doc)),
-                    "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
-                    "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
-                    "task": pa.array(np.full(len(rows), task), pa.int32()),
-                    "nth": pa.array(nth, pa.int64())}
-                if keep_ids:
-                    columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_pydict(columns)
+        for part in in_parts(batches):
+            rows, ids = [], []
+            texts = [t or "" for t in part.column("text").to_pylist()]
+            for doc, encoded in enumerate(encoder.encode(texts)):
+                encoded += end
+                total = len(encoded) // 4
+                bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
+                if bounds[-1] != total:
+                    bounds.append(total)
+                for piece, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+                    content = encoded[4 * start:4 * stop]
+                    length = stop - start
+                    rows.append((doc, piece, start, length, zlib.crc32(content), seen[length]))
+                    seen[length] += 1
+                    if keep_ids:
+                        ids.append(np.frombuffer(content, "<i4"))
+            doc, piece, start, length, crc, nth = map(np.array, zip(*rows))
+            columns = {
+                "doc_id": part.column("doc_id").take(pa.array(doc)),
+                "piece": pa.array(piece, pa.int32()), "start": pa.array(start, pa.int64()),
+                "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64()),
+                "task": pa.array(np.full(len(rows), task), pa.int32()),
+                "nth": pa.array(nth, pa.int64())}
+            if keep_ids:
+                columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()

@@ -26,8 +26,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shopflow.llm.common import read_corpus, shard_count
+from shopflow.llm.common import in_parts, read_corpus, shard_count
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 6
@@ -109,7 +110,7 @@ def _with_keys(docs: DataFrame, keys: DataFrame, shards: int) -> DataFrame:
 def _in_shards(batches: Iterator[pa.RecordBatch], prepare: Callable) -> Iterator[tuple]:
     """Documents in batches, each with what ``prepare`` made of its shard's keys."""
     at, keys, prepared = None, [], None
-    for batch in batches:
+    for batch in in_parts(batches):
         shard = batch.column("shard").to_numpy()
         is_doc = batch.column("is_doc").to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero((shard[1:] != shard[:-1]) | (is_doc[1:] != is_doc[:-1])) + 1
@@ -148,7 +149,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     def name_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrase_hash = SlidingHash(phrase)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = []
             for words in _words(batch):
                 if len(words) < window:
@@ -222,9 +223,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     slim = rows.withColumn("doc", F.lit(None).cast("int"))
     candidates = _with_keys(slim, _recurring(named), shards).mapInArrow(
         hash_candidates, counted.format("long"))
-    doc_type = rows.schema["doc"].dataType.simpleString()
-    return _with_keys(rows, _recurring(candidates), shards).mapInArrow(
-        cut, f"doc {doc_type}, n_words long, n_removed long, kept string")
+    result = StructType([rows.schema["doc"], StructField("n_words", LongType()),
+                         StructField("n_removed", LongType()), StructField("kept", StringType())])
+    return _with_keys(rows, _recurring(candidates), shards).mapInArrow(cut, result)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
