@@ -9,8 +9,7 @@ from shopflow.functions.text import col_of
 from shopflow.schemas import COUNT_VALUE_DDL
 
 _PARSE_SCHEMA = COUNT_VALUE_DDL + ", _corrupt string"
-# productId must be a JSON string, not a number coerced to text.
-_STRING_PRODUCT_ID = r'"productId"\s*:\s*"'
+_ONE_OBJECT = r"^\s*\{(?s:.*)\}\s*\z"
 
 
 def encode_count_value(product_id, count) -> Column:
@@ -28,12 +27,16 @@ def count_value_parses(value, parsed: Column | None = None) -> Column:
     ``parsed`` may pass the already parsed value.
     """
     value = col_of(value)
+    # as the only element of a list, an object cannot have text behind it
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    product_type = F.schema_of_variant(F.try_variant_get(listed, "$[0].productId", "variant"))
     parsed = parsed_count_value(value) if parsed is None else parsed
     ok = (value.isNotNull()
-          & F.ltrim(value).startswith("{")
+          & value.rlike(_ONE_OBJECT)
+          & F.try_variant_get(listed, "$[1]", "variant").isNull()
           & parsed.isNotNull()
           & parsed["_corrupt"].isNull()
           & parsed["productId"].isNotNull()
           & parsed["count"].isNotNull()
-          & value.rlike(_STRING_PRODUCT_ID))
+          & (product_type == "STRING"))  # not a number coerced to text
     return F.coalesce(ok, F.lit(False))

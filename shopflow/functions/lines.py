@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shopflow.functions.text import col_of, parse_utc_text, strip_one_cr
 from shopflow.schemas import PRICE_TYPE
 
-# A comma outside double quotes: an even number of quotes follows it.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field after its comma: wholly in double quotes, or else up to the next comma.
+_FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
 # A price that fits decimal(12,2): up to 10 integer digits and 2 decimals.
 _PRICE_TEXT = r"^[+-]?[0-9]{1,10}(\.[0-9]{1,2})?\z"
 
@@ -31,9 +31,9 @@ def clean_line(line) -> Column:
 
 
 def split_line(line) -> Column:
-    """Split on commas that are not inside double quotes, keeping trailing empty fields."""
+    """Split on commas, but for those in a field wholly in double quotes; empty fields stay."""
     line = col_of(line)
-    return F.when(line.contains('"'), F.split(line, _COMMA_OUTSIDE_QUOTES, -1)) \
+    return F.when(line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))) \
         .otherwise(F.split(line, ",", -1))
 
 

@@ -52,7 +52,7 @@ def session_funnel(events: DataFrame, window: str = "1 day") -> DataFrame:
 
     A session reaches a step in a window when it has an event of exactly
     that type (``view``, ``cart``, ``purchase``) there; rows without a time
-    or session are left out.  Rates are per viewing session (null when no
+    or session are left out.  Rates are shares of the viewing sessions (null when no
     session viewed).  Per-session flags are one partial/final aggregate, so
     a very busy session is reduced map-side; the per-window sums are small.
     """
@@ -66,7 +66,9 @@ def session_funnel(events: DataFrame, window: str = "1 day") -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.sum("v").cast("long").alias("viewed"),
         F.sum("c").cast("long").alias("carted"),
-        F.sum("p").cast("long").alias("purchased"))
+        F.sum("p").cast("long").alias("purchased"),
+        F.sum(F.col("v") * F.col("c")).alias("viewed_carted"),
+        F.sum(F.col("v") * F.col("p")).alias("viewed_purchased"))
 
     def rate(step):
         return F.when(F.col("viewed") > 0, F.col(step) / F.col("viewed"))
@@ -74,8 +76,8 @@ def session_funnel(events: DataFrame, window: str = "1 day") -> DataFrame:
     return per_window.select(F.col("window.start").alias("window_start"),
                              F.col("window.end").alias("window_end"),
                              "sessions", "viewed", "carted", "purchased",
-                             rate("carted").alias("cart_rate"),
-                             rate("purchased").alias("purchase_rate"))
+                             rate("viewed_carted").alias("cart_rate"),
+                             rate("viewed_purchased").alias("purchase_rate"))
 
 
 def brand_window_counts(events: DataFrame, window: str = "1 day") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import parsing, routing
 
 MESSAGE_COLUMNS = ["file_name", "line_no", "topic", "value"]
+INGESTED_SCHEMA = "file_name string, line_no long, topic string, value string"
 
 
 def file_messages(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ of it into one task.  These operators avoid that:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +30,6 @@ from pyspark.sql import functions as F
 from shopflow.session import checkpoint_root
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# At most this many buckets, so a per-bucket summary has a size bound fixed
-# here whatever the input size; beyond it buckets simply hold more rows.
-MAX_BUCKETS = 65_536
 
 
 def ordered_index(df: DataFrame, order_by: list[str | Column], index_col: str = "index",
@@ -85,8 +83,8 @@ def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None, rows_per_bu
         return None
     lo, hi, _ = bounds
     # width <= rows_per_bucket values, so with unique order values no bucket
-    # holds more rows than that (until the bucket cap widens them)
-    count = buckets or min(MAX_BUCKETS, max(1, math.ceil((hi - lo + 1) / rows_per_bucket)))
+    # holds more rows than that
+    count = buckets or max(1, math.ceil((hi - lo + 1) / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / count))
     return lo, width, count
 
@@ -103,7 +101,7 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
     count, 0).  ``order_col`` must be an integer column without nulls, and
     ordering among equal values is by that value only.  Unless given, the
     number of buckets makes each bucket span at most ``rows_per_bucket``
-    order values (with at most ``MAX_BUCKETS`` buckets).  ``bounds`` may supply ``(min, max, count)`` of the
+    order values; only buckets with rows cost anything.  ``bounds`` may supply ``(min, max, count)`` of the
     order column, for instance from a cheap scan of the unparsed source;
     any range that covers the rows will do.
     """
@@ -112,6 +110,8 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
         raise ValueError("how must be 'count' or 'max'")
     plan = _bucket_plan(df, order_col, buckets, rows_per_bucket, bounds)
     if plan is None:
+        if not df.isEmpty():
+            raise ValueError(f"{order_col} is null in every row, so the rows have no order")
         return df.withColumn(out_col, F.lit(None).cast("long" if how == "count" else
                                                         df.schema[value_col].dataType))
     lo, width, _ = plan
@@ -125,13 +125,11 @@ def running_aggregate(df: DataFrame, order_col: str, out_col: str, how: str = "c
     earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_b") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prior = F.sum("_agg").over(earlier) if how == "count" else F.max("_agg").over(earlier)
-    summary = summary.select(*keys, "_b", prior.alias("_prior"))
-
-    if keys:
-        joined = bucketed.join(summary, [*keys, "_b"], "left")
-    else:
-        # One summary row per bucket: a bounded table, safe to broadcast.
-        joined = bucketed.join(F.broadcast(summary), ["_b"], "left")
+    parts = [*keys, "_b"]
+    summary = summary.select(*(F.col(c).alias(f"_{c}_of") for c in parts), prior.alias("_prior"))
+    # null keys are a key like any other
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}_of")) for c in parts))
+    joined = bucketed.join(summary, same, "left").drop(*(f"_{c}_of" for c in parts))
 
     frame_end = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, "_b").orderBy(order_col) \

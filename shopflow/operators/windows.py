@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,8 @@ def merge_window_partials(partials: DataFrame, *more: DataFrame,
 
     Several partial tables may be given; they are merged as one.
 
-    Identical rows count once.  Counts are summed; the category and first
+    A table without ``shard_id``, such as one merged before, counts as a shard of its own.
+    Identical rows of a shard count once.  Counts are summed; the category and first
     event come from the row with the smallest
     ``(first_event_time, first_seq, shard_id)``, kept even when the
     category is null.  With ``window`` the rows are first re-bucketed into
@@ -60,8 +63,9 @@ def merge_window_partials(partials: DataFrame, *more: DataFrame,
     and the merge aggregate partially before their shuffle, so neither a
     flood of copies nor a hot product lands whole in one task.
     """
-    for other in more:
-        partials = partials.unionByName(other)
+    tables = [t if "shard_id" in t.columns else t.withColumn("shard_id", F.lit(-n).cast("long"))
+              for n, t in enumerate((partials, *more), 1)]
+    partials = reduce(DataFrame.unionByName, tables)
     deduped = partials.dropDuplicates()
     if window is not None:
         bucket = F.window("window_start", window)

@@ -15,7 +15,7 @@ from shopflow.operators.ordered import order_range
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = tables.read_table(spark, tables_dir, tables.COUNT_RECORDS, spread=True)
+    records = tables.read_table(spark, tables_dir, tables.COUNT_RECORDS)
     return parsing.parse_count_messages(records)
 
 

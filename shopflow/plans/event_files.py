@@ -18,7 +18,8 @@ from shopflow import tables
 from shopflow.constants import PURCHASE, VIEW
 from shopflow.functions import lines as L
 from shopflow.operators import ordered, parsing, routing
-from shopflow.operators.ingest import MESSAGE_COLUMNS, csv_messages, csv_quarantine, file_messages
+from shopflow.operators.ingest import (INGESTED_SCHEMA, MESSAGE_COLUMNS, csv_messages, csv_quarantine,
+                                       file_messages)
 from shopflow.schemas import EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.sources.event_files import read_event_csv
@@ -30,7 +31,7 @@ TYPED_LINE_SCHEMA = StructType([StructField("file_name", StringType()),
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, tables.EVENT_FILE_LINES, spread=True)
+    return tables.read_table(spark, tables_dir, tables.EVENT_FILE_LINES)
 
 
 def run_ingest(lines: DataFrame, topics: FileTopics, quarantine_path: str) -> None:
@@ -81,7 +82,7 @@ def ingest_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "ingest")
     topics = FileTopics(f"{out}/topics")
     run_ingest(_lines(spark, tables_dir), topics, f"{out}/quarantine")
-    return topics.read(spark).select(*MESSAGE_COLUMNS)
+    return topics.read(spark, schema=INGESTED_SCHEMA).select(*MESSAGE_COLUMNS)
 
 
 def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def leaderboard_routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split report lines published to their own output topic only; returns the topics read back."""
     topics = FileTopics(f"{run_folder(spark, 'leaderboard-routed')}/topics")
     topics.write(lb.route_split_lines(lb.split_reports(_reports(spark, tables_dir))))
-    return topics.read(spark).select("report_id", "topic", "value")
+    return topics.read(spark, schema="report_id long, topic string, value string").select(
+        "report_id", "topic", "value")
 
 
 _SPLIT = """

@@ -317,8 +317,8 @@ WITH s AS (
 SELECT window_start, window_start + INTERVAL 1 DAY AS window_end,
        count(*) AS sessions, sum(v)::BIGINT AS viewed, sum(c)::BIGINT AS carted,
        sum(p)::BIGINT AS purchased,
-       CASE WHEN sum(v) > 0 THEN sum(c) / sum(v) END AS cart_rate,
-       CASE WHEN sum(v) > 0 THEN sum(p) / sum(v) END AS purchase_rate
+       CASE WHEN sum(v) > 0 THEN sum(c * v) / sum(v) END AS cart_rate,
+       CASE WHEN sum(v) > 0 THEN sum(p * v) / sum(v) END AS purchase_rate
 FROM s GROUP BY window_start
 """
 

@@ -17,7 +17,7 @@ from shopflow.schemas import SHOP_EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.streaming import counts as stream_counts
 from shopflow.streaming import ingest, leaderboard, topics, upsert
-from shopflow.streaming.common import run_to_end, spread_stream, stream_source_path
+from shopflow.streaming.common import run_to_end, stream_source_path
 
 
 def _log(tables_dir: str) -> str:
@@ -51,7 +51,7 @@ def tail_topics(spark: SparkSession, tables_dir: str, start_seq: float | None =
 def running_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live path: all-time counts per product published as keyed JSON, read back."""
     out = run_folder(spark, "running-counts")
-    stream = spread_stream(topics.topic_stream(spark, _log(tables_dir)), _log(tables_dir), ["seq"])
+    stream = topics.topic_stream(spark, _log(tables_dir))
     run_to_end(stream_counts.running_counts_job(stream, f"{out}/counts", f"{out}/checkpoint"))
     return stream_counts.published_counts(spark, f"{out}/counts")
 
@@ -59,7 +59,7 @@ def running_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One running-count update per valid message, as the live counter emits."""
     out = run_folder(spark, "count-changelog")
-    stream = spread_stream(topics.topic_stream(spark, _log(tables_dir)), _log(tables_dir), ["seq"])
+    stream = topics.topic_stream(spark, _log(tables_dir))
     run_to_end(stream_counts.count_changelog_job(stream, out, f"{out}/checkpoint"))
     return stream_counts.changelog_rows(spark, out)
 
@@ -67,8 +67,7 @@ def count_changelog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming leaderboard: lines of every window the watermark has closed."""
     out = run_folder(spark, "leaderboard")
-    stream = spread_stream(topics.topic_stream(spark, _log(tables_dir), topics=None),
-                           _log(tables_dir), ["seq"])
+    stream = topics.topic_stream(spark, _log(tables_dir), topics=None)
     board = leaderboard.leaderboard_job(stream, out, f"{out}/checkpoint")
     rejects = leaderboard.quarantine_job(stream, f"{out}/quarantine", f"{out}/checkpoint-quarantine")
     run_to_end(board)
@@ -90,7 +89,7 @@ def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest job over delivered event files read as a stream."""
     out = run_folder(spark, "ingest-stream")
     path = tables.table_path(tables_dir, tables.EVENT_FILE_LINES)
-    lines = spread_stream(ingest.event_line_stream(spark, path), path, ["file_name", "line_no"])
+    lines = ingest.event_line_stream(spark, path)
     run_to_end(ingest.ingest_stream_job(lines, out, f"{out}/checkpoint"))
     return ingest.ingested_messages(spark, out)
 

@@ -33,8 +33,11 @@ class FileTopics:
         """Publish messages; each row goes to the folder of its ``topic`` column."""
         messages.write.mode(mode).partitionBy("topic").parquet(self.path())
 
-    def read(self, spark: SparkSession, topics: list[str] | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path())
+    def read(self, spark: SparkSession, topics: list[str] | None = None,
+             schema: str | None = None) -> DataFrame:
+        """All messages or those of some topics; without a ``schema`` there must be at least one."""
+        reader = spark.read.schema(schema) if schema else spark.read
+        df = reader.parquet(self.path())
         return df.where(F.col("topic").isin(topics)) if topics else df
 
 

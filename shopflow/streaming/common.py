@@ -27,22 +27,6 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def spread_stream(stream: DataFrame, stored_path: str, keys: list[str]) -> DataFrame:
-    """Hash a stream's rows over the cores when its stored source has fewer splits.
-
-    The split count of the stored files is read once when the query is
-    planned; a source with enough splits keeps its own parallelism and no
-    shuffle is added.
-    """
-    spark = stream.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = spark.read.parquet(stored_path).rdd.getNumPartitions()
-    except Exception:
-        return stream
-    return stream.repartition(target, *keys) if splits < target else stream
-
-
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import parsing
-from shopflow.operators.ingest import MESSAGE_COLUMNS, csv_messages, csv_quarantine, file_messages
+from shopflow.operators.ingest import (INGESTED_SCHEMA, MESSAGE_COLUMNS, csv_messages, csv_quarantine,
+                                       file_messages)
 from shopflow.schemas import EVENT_LINE_SCHEMA
 from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import KafkaTopics
@@ -50,7 +51,7 @@ def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
 
 
 def ingested_messages(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/messages").select(*MESSAGE_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out_root}/messages").select(*MESSAGE_COLUMNS)
 
 
 def csv_ingest_stream_job(spark: SparkSession, csv_dir: str, out_root: str, checkpoint: str,

@@ -76,7 +76,9 @@ def record_late_events(spark: SparkSession, query: StreamingQuery, path: str) ->
 
 
 def leaderboard_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/lines").select("topic", "window_start", "window_end", "value")
+    schema = "window_start timestamp, window_end timestamp, value string, topic string"
+    return spark.read.schema(schema).parquet(f"{out_root}/lines").select(
+        "topic", "window_start", "window_end", "value")
 
 
 def leaderboard_ranked(spark: SparkSession, out_root: str) -> DataFrame:

@@ -35,41 +35,7 @@ SCHEMAS = {
     LEADERBOARD_REPORTS: LEADERBOARD_REPORT_SCHEMA,
 }
 
-# Columns that identify a row of each table, used to spread a small input.
-ROW_KEYS = {
-    SHOP_EVENTS: ["seq"],
-    EVENT_FILE_LINES: ["file_name", "line_no"],
-    TOPIC_RECORDS: ["seq"],
-    COUNT_RECORDS: ["seq"],
-}
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a stored table; with ``spread``, make sure its rows reach every core.
 
-    ``spread`` is for jobs whose first stage is heavy per-row work (text
-    parsing): see ``spread_small_input``.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread_small_input(df, ROW_KEYS.get(name)) if spread else df
-
-
-def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Hash the rows over the session's parallelism when the scan has fewer splits.
-
-    A large input already has many splits and is returned unchanged, so
-    no shuffle is added where the scan itself is parallel; a small file of
-    a single row group would otherwise be parsed by one task.  Hashing on
-    the row's key is repeatable on retry without the sort a round-robin
-    repartition needs.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the scan's own splits
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return reader.parquet(table_path(tables_dir, name))

@@ -85,9 +85,7 @@ def test_merge_in_any_grouping(spark):
     direct = windows.merge_window_partials(parts)
     low = windows.merge_window_partials(parts.where("shard_id <= 1"))
     high = windows.merge_window_partials(parts.where("shard_id > 1"))
-    # re-merge two merged halves: give each half a shard id so ties break the same way
-    stepwise = windows.merge_window_partials(low.withColumn("shard_id", F.lit(0).cast("long")),
-                                             high.withColumn("shard_id", F.lit(2).cast("long")))
+    stepwise = windows.merge_window_partials(high, low)  # ties go to the second table
     cols = ["window_start", "product_id", "views", "purchases", "first_event_time", "first_seq"]
     assert sorted(map(tuple, direct.select(cols).collect())) == \
         sorted(map(tuple, stepwise.select(cols).collect()))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shopflow.operators.ranking import top_k, top_products
 from shopflow.streaming import versioned
 from shopflow.streaming.common import stream_source_path
-from shopflow.tables import spread_small_input
 from tests.conftest import tables_dir
 
 
@@ -29,14 +28,6 @@ def test_grouped_top_k_per_group(spark):
     assert got == [("x", 1, "p1"), ("y", 1, "p3")]
 
 
-def test_spread_only_small_inputs(spark):
-    small = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "topic_records.parquet"))
-    spread = spread_small_input(small, ["seq"])
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(many, ["id"]) is many
-
-
 def test_stream_source_path_globs_only_single_files(spark):
     folder = tempfile.mkdtemp(prefix="shopflow-paths-")
     spark.range(3).write.parquet(os.path.join(folder, "table"))

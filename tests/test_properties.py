@@ -16,13 +16,14 @@ from shopflow.schemas import MESSAGE_SCHEMA
 
 
 def python_split(line: str) -> list:
-    """Split on commas followed by an even number of double quotes; unquote; empty is None."""
-    cuts, start = [], 0
-    for i, ch in enumerate(line):
-        if ch == "," and line[i + 1:].count('"') % 2 == 0:
-            cuts.append(line[start:i])
-            start = i + 1
-    cuts.append(line[start:])
+    """Fields between commas; one that starts and ends with a quote may hold commas."""
+    cuts, rest = [], line + ","
+    while rest:
+        end = rest.find('"', 1) + 1 if rest[0] == '"' else 0
+        if end == 0 or rest[end] != ",":
+            end = rest.index(",")
+        cuts.append(rest[:end])
+        rest = rest[end + 1:]
     out = []
     for field in cuts:
         if len(field) >= 2 and field.startswith('"') and field.endswith('"'):
