@@ -81,19 +81,20 @@ def _letters(hashes: np.ndarray) -> str:
     return letters.astype("<u4").tobytes().decode("utf-32-le")
 
 
-def _counted(shards: list[int], found: list[list], kind: pa.DataType) -> pa.RecordBatch:
+def _counted(shards: list[int], found: list[list[str]]) -> pa.RecordBatch:
     """Rows of key, shard and count for the keys found in each document."""
     counts: Counter = Counter()
     for shard, keys in zip(shards, found):
         counts.update((key, shard) for key in keys)
     return pa.RecordBatch.from_arrays(
-        [pa.array([k for k, _ in counts], kind), pa.array([s for _, s in counts], pa.int32()),
+        [pa.array([k for k, _ in counts], pa.string()), pa.array([s for _, s in counts], pa.int32()),
          pa.array(list(counts.values()), pa.int64())], ["key", "shard", "n"])
 
 
 def _recurring(counts: DataFrame) -> DataFrame:
     """Keys that occur more than once in all, for each shard that has them."""
-    return (counts.groupBy("key").agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards"))
+    # dealt out first, as plain rows take less room than partly collected sets
+    return (counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"), F.collect_set("shard").alias("shards"))
             .where("n > 1").select("key", F.explode("shards").alias("shard")))
 
 
@@ -161,7 +162,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 letters = _letters(hashes)
                 places = np.flatnonzero(sliding(np.maximum, named, phrases) == order)
                 found.append([letters[i:i + phrase] for i in places.tolist()])
-            yield _counted(batch.column("shard").to_pylist(), found, pa.string())
+            yield _counted(batch.column("shard").to_pylist(), found)
 
     def automaton(keys: list[pa.Array]) -> ahocorasick.Automaton | None:
         machine = ahocorasick.Automaton()
@@ -173,9 +174,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def hash_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrase_hash, window_hash = SlidingHash(phrase), SlidingHash(window)
         for batch, machine in _in_shards(batches, automaton):
-            found = []
+            found = [np.empty(0, np.uint64)]
             for words in _words(batch):
-                found.append([])
                 if machine is None or len(words) < window:
                     continue
                 hashes = word_hashes(words)
@@ -188,8 +188,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 recurring[places] = order[places]
                 windows = sliding(np.minimum, recurring, phrases) == sliding(
                     np.minimum, order, phrases)
-                found[-1] = window_hash(hashes)[windows].view(np.int64).tolist()
-            yield _counted(batch.column("shard").to_pylist(), found, pa.int64())
+                found.append(window_hash(hashes)[windows])
+            keys, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(np.repeat(batch.column("shard").to_numpy()[:1], len(keys))),
+                 pa.array(counts)], ["key", "shard", "n"])
 
     def as_sorted(keys: list[pa.Array]) -> np.ndarray:
         return np.sort(pa.chunked_array(keys, pa.int64()).to_numpy())
