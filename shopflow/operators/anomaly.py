@@ -9,7 +9,9 @@ number of events.
 A minute's robust z-score is ``0.6745 * (count - median) / MAD`` (MAD
 floored at 1 for sparse traffic); a score beyond ``threshold`` flags the
 minute as a ``spike`` or a ``drop``.  Minutes without any event count as
-zero, so outages are caught as well as floods.
+zero, so outages are caught as well as floods.  The period runs from the
+first to the last day of ordinary traffic, so an event with a wrong date
+does not fill the baselines with zeros.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from shopflow.constants import PURCHASE, VIEW
 from shopflow.session import checkpoint_root
 
 THRESHOLD = 3.5
+# A day with less than this share of an ordinary day's events does not extend the period.
+ORDINARY_SHARE = 0.01
 
 
 def minute_traffic(events: DataFrame) -> DataFrame:
-    """Views and purchases for every minute between the first and last event, zeros included.
+    """Views and purchases for every minute of the period, zeros included.
 
     The per-minute counts (one row per minute of the time span, however
     many events there are) are checkpointed, so the events are scanned
@@ -37,7 +41,13 @@ def minute_traffic(events: DataFrame) -> DataFrame:
                   .agg(F.count_if(F.col("event_type") == VIEW).alias("views"),
                        F.count_if(F.col("event_type") == PURCHASE).alias("purchases"))
                   .checkpoint(eager=True))
-    span = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+    days = per_minute.groupBy(F.floor(F.col("minute") / 1440).alias("day")).agg(
+        F.min("minute").alias("lo"), F.max("minute").alias("hi"),
+        F.sum(F.col("views") + F.col("purchases")).alias("events"))
+    # the number of events on the day of the median event
+    ordinary = days.agg(F.percentile("events", 0.5, F.col("events")).alias("ordinary"))
+    span = days.join(F.broadcast(ordinary), F.col("events") >= ORDINARY_SHARE * F.col("ordinary")).agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
     if span is None or span["lo"] is None:
         return per_minute.select(F.timestamp_seconds(F.col("minute") * 60).alias("window_start"),
                                  "views", "purchases").limit(0)

@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.plans import (count_messages, event_files, partials, reports, shop_events, streams,
-                            topic_messages)
+from shopflow.plans import (count_messages, event_files, partials, reports, shop_events,
+                            shop_reports, streams, topic_messages)
 
-_MODULES = [shop_events, topic_messages, count_messages, partials, reports, event_files, streams]
+_MODULES = [shop_events, shop_reports, topic_messages, count_messages, partials, reports, event_files, streams]
 # helpers in these modules that take (spark, tables_dir) but are not jobs
 _NOT_JOBS = {"median_seq"}
 

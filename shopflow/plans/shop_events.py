@@ -281,7 +281,13 @@ WITH pm AS (
          count(*) FILTER (WHERE event_type = 'view') AS views,
          count(*) FILTER (WHERE event_type = 'purchase') AS purchases
   FROM shop_events WHERE {_USABLE} GROUP BY 1),
-grid AS (SELECT unnest(range((SELECT min(minute) FROM pm), (SELECT max(minute) FROM pm) + 1)) AS minute),
+dc AS (SELECT minute // 1440 AS day, min(minute) AS lo, max(minute) AS hi,
+              sum(views + purchases) AS events FROM pm GROUP BY 1),
+od AS (SELECT dc.* FROM dc WHERE events >= 0.01 * (
+         SELECT quantile_cont(n, 0.5)
+         FROM (SELECT count(*) OVER (PARTITION BY floor(epoch(event_time) / 86400)) AS n
+               FROM shop_events WHERE {_USABLE}))),
+grid AS (SELECT unnest(range((SELECT min(lo) FROM od), (SELECT max(hi) FROM od) + 1)) AS minute),
 t AS (SELECT g.minute, coalesce(views, 0) AS views, coalesce(purchases, 0) AS purchases
       FROM grid g LEFT JOIN pm USING (minute)),
 l AS (SELECT minute, 'views' AS metric, views AS count FROM t

@@ -1,6 +1,6 @@
 """Declared schemas.  Nothing in the library infers a schema."""
 
-from pyspark.sql.types import (DecimalType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DecimalType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 PRICE_TYPE = DecimalType(12, 2)
@@ -53,6 +53,14 @@ WINDOW_PARTIAL_SCHEMA = StructType([
     StructField("first_seq", LongType()),
 ])
 
+PRODUCT_CATALOGUE_SCHEMA = StructType([
+    StructField("entry_id", LongType(), False),
+    StructField("product_id", StringType(), False),
+    StructField("valid_from", DateType(), False),
+    StructField("category_code", StringType()),
+    StructField("brand", StringType()),
+])
+
 LEADERBOARD_REPORT_SCHEMA = StructType([
     StructField("report_id", LongType(), False),
     StructField("window_start", TimestampType()),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.schemas import (EVENT_LINE_SCHEMA, LEADERBOARD_REPORT_SCHEMA, MESSAGE_SCHEMA,
-                              SHOP_EVENT_SCHEMA, WINDOW_PARTIAL_SCHEMA)
+                              PRODUCT_CATALOGUE_SCHEMA, SHOP_EVENT_SCHEMA, WINDOW_PARTIAL_SCHEMA)
 
 SHOP_EVENTS = "shop_events"
 EVENT_FILE_LINES = "event_file_lines"
@@ -20,6 +20,7 @@ TOPIC_RECORDS = "topic_records"
 COUNT_RECORDS = "count_records"
 WINDOW_PARTIALS = "window_partials"
 LEADERBOARD_REPORTS = "leaderboard_reports"
+PRODUCT_CATALOGUE = "product_catalogue"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -33,6 +34,7 @@ SCHEMAS = {
     COUNT_RECORDS: MESSAGE_SCHEMA,
     WINDOW_PARTIALS: WINDOW_PARTIAL_SCHEMA,
     LEADERBOARD_REPORTS: LEADERBOARD_REPORT_SCHEMA,
+    PRODUCT_CATALOGUE: PRODUCT_CATALOGUE_SCHEMA,
 }
 
 

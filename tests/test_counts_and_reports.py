@@ -127,3 +127,16 @@ def test_anomaly_job_runs_on_the_tables(spark):
     assert out.columns == ["window_start", "window_end", "metric", "count", "expected", "spread",
                            "score", "direction"]
     assert out.where(F.abs("score") <= anomaly.THRESHOLD).count() == 0
+
+
+def test_a_stray_date_leaves_the_flagged_minutes_alone(spark):
+    events = shop_events._events(spark, tables_dir("sf0.01")).where("event_time is not null")
+    stray = events.where("event_type = 'view' and product_id is not null").limit(1).withColumn(
+        "event_time", F.to_timestamp(F.lit("1971-05-01 12:00:00")))
+
+    def flagged(rows):
+        usable = rows.where("event_type in ('view', 'purchase') and product_id is not null")
+        return {tuple(r) for r in anomaly.anomalous_minutes(usable).collect()}
+
+    before = flagged(events)
+    assert before and flagged(events.unionByName(stray)) == before

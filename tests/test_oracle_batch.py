@@ -2,11 +2,12 @@
 
 import pytest
 
-from shopflow.plans import count_messages, event_files, partials, reports, shop_events, topic_messages
+from shopflow.plans import (count_messages, event_files, partials, reports, shop_events,
+                            shop_reports, topic_messages)
 from tests.conftest import tables_dir
 from tests.oracle import assert_same
 
-MODULES = [shop_events, topic_messages, count_messages, partials, reports, event_files]
+MODULES = [shop_events, shop_reports, topic_messages, count_messages, partials, reports, event_files]
 CASES = [(mod.__name__.rsplit(".", 1)[1], name[:-4].lower(), mod)
          for mod in MODULES for name in dir(mod)
          if name.endswith("_SQL") and not name.startswith("_")]
