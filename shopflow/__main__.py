@@ -4,15 +4,21 @@
     python -m shopflow run JOB --tables DIR --out DIR
     python -m shopflow stream ingest      --source LINES_DIR  --out DIR --checkpoint DIR
     python -m shopflow stream counts      --source TOPICS_DIR --out DIR --checkpoint DIR
+    python -m shopflow stream changelog   --source TOPICS_DIR --out DIR --checkpoint DIR
     python -m shopflow stream leaderboard --source TOPICS_DIR --out DIR --checkpoint DIR
     python -m shopflow ingest-csv --source CSV_DIR --out DIR [--checkpoint DIR]
 
+TOPICS_DIR is a stored message log, such as the ``messages`` folder that the
+ingest job writes under its ``--out``.
+
 Streaming jobs run until stopped, one micro-batch every ``--every`` seconds,
 or with ``--once`` over what is available and then stop.  With
 ``--kafka SERVERS`` the counting and leaderboard jobs read the ``views`` and
 ``purchases`` topics from Kafka instead of ``--source`` (the counter from the
 earliest record, the leaderboard from the latest), and every job also
 publishes its output to its Kafka topics; this needs the Kafka connector.
+The changelog reads stored logs only: it needs one order over all messages,
+and Kafka's offsets order a partition.
 """
 
 from __future__ import annotations
@@ -40,6 +46,9 @@ def _stream(args, spark):
     elif args.job == "counts":
         queries = [counts.running_counts_job(source("earliest", False), args.out, args.checkpoint,
                                              publish=kafka, **trigger)]
+    elif args.job == "changelog":
+        queries = [counts.count_changelog_job(source("earliest", False), args.out, args.checkpoint,
+                                              **trigger)]
     else:
         stream = source("latest", True)
         queries = [leaderboard.leaderboard_job(stream, args.out, args.checkpoint, publish=kafka,
@@ -74,9 +83,9 @@ def main(argv=None) -> int:
     run.add_argument("--out", required=True, help="new folder for the result")
     run.add_argument("--master", default=None, help="Spark master (default local[*])")
     stream = sub.add_parser("stream", help="run a streaming job")
-    stream.add_argument("job", choices=["ingest", "counts", "leaderboard"])
+    stream.add_argument("job", choices=["ingest", "counts", "changelog", "leaderboard"])
     stream.add_argument("--source", required=True,
-                        help="event lines (ingest) or message log (counts, leaderboard)")
+                        help="event lines (ingest) or message log (the other jobs)")
     stream.add_argument("--out", required=True, help="output folder")
     stream.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
@@ -93,6 +102,8 @@ def main(argv=None) -> int:
     stream.add_argument("--master", default=None, help="Spark master (default local[*])")
     args = parser.parse_args(argv)
 
+    if args.command == "stream" and args.job == "changelog" and args.kafka:
+        parser.error("the changelog reads a stored log, not Kafka")
     from shopflow.plans.catalog import jobs
     if args.command == "list":
         print("\n".join(jobs()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.operators import parsing, routing
+from shopflow.operators.ordered import ordered_index
 
 MESSAGE_COLUMNS = ["file_name", "line_no", "topic", "value"]
 INGESTED_SCHEMA = "file_name string, line_no long, topic string, value string"
@@ -17,6 +18,16 @@ def file_messages(lines: DataFrame) -> DataFrame:
     return routing.to_messages(routing.route_events(typed)).select(*MESSAGE_COLUMNS)
 
 
+def numbered_messages(lines: DataFrame, delivery: int) -> DataFrame:
+    """``file_messages`` with ``seq``, an arrival number that no other message has.
+
+    Messages are numbered by delivery, then by file name and line, so numbering a
+    delivery again gives the same numbers.  A delivery has room for 2**40 messages.
+    """
+    numbered = ordered_index(file_messages(lines), ["file_name", "line_no"], index_col="seq")
+    return numbered.withColumn("seq", F.col("seq") + F.lit(delivery << 40).cast("long"))
+
+
 def csv_messages(events: DataFrame) -> DataFrame:
     """Routed messages of CSV rows that load: ``file_name, topic, msg_key, value``."""
     loaded = events.where(F.col("_corrupt_record").isNull())

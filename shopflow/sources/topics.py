@@ -6,11 +6,11 @@ reader of one topic prunes the others at the scan.  ``KafkaTopics`` reads
 and writes the same messages through Kafka; it needs the Kafka connector
 on the classpath and is not exercised by the tests.
 
-Messages published by the ingest jobs carry their file and line number;
-only a broker assigns a global arrival number (the Kafka offset, read as
-``seq``).  The running counts need none; jobs that order by arrival
-(changelog, first-seen categories, lateness) read a log that has one, such
-as the stored topic log or Kafka.
+Messages published by the ingest jobs carry their file and line number.
+The streaming job over event lines also numbers them in order of arrival
+(``seq``), as Kafka does by its offsets.  The running counts need no such
+number; jobs that order by arrival (changelog, first-seen categories,
+lateness) do.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import parsing
 from shopflow.operators.ingest import (INGESTED_SCHEMA, MESSAGE_COLUMNS, csv_messages, csv_quarantine,
-                                       file_messages)
+                                       numbered_messages)
 from shopflow.schemas import EVENT_LINE_SCHEMA
 from shopflow.sources.event_files import read_event_csv
 from shopflow.sources.topics import KafkaTopics
@@ -33,12 +33,14 @@ def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
     Messages go to ``<out_root>/messages/batch_id=<n>/topic=<name>`` and
     rejected lines to ``<out_root>/quarantine/batch_id=<n>``; the
     checkpoint records which files are done.  With ``publish`` the messages
-    also go to their Kafka topics (at least once).
+    also go to their Kafka topics (at least once).  The messages folder is a
+    log that ``topic_stream`` reads; ``seq`` orders it and survives a replay.
     """
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            messages = file_messages(batch).withColumn("msg_key", F.lit(None).cast("string"))
+            messages = numbered_messages(batch, batch_id).withColumn(
+                "msg_key", F.lit(None).cast("string"))
             write_batch(messages, f"{out_root}/messages", batch_id, ["topic"])
             write_batch(parsing.rejected_event_lines(batch), f"{out_root}/quarantine", batch_id)
             if publish is not None:

@@ -42,3 +42,27 @@ def test_ingest_csv_batch(spark):
     topics = sorted(r["topic"] for r in spark.read.parquet(f"{root}/out/topics").collect())
     assert topics == ["purchases", "views"]
     assert spark.read.parquet(f"{root}/out/quarantine").count() == 1
+
+
+def test_ingested_messages_feed_the_counting_jobs(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-cli-chain-")
+    lines = os.path.join(root, "lines")
+    for delivery in (1, 2):
+        # made-up deliveries: a product viewed three times in each, and a line that does not load
+        rows = [(f"day{delivery}.csv", n, f"2024-03-0{delivery} 00:00:0{n} UTC,view,1,9,toys,acme,1.00,7,s")
+                for n in (3, 1, 2)] + [(f"day{delivery}.csv", 4, "broken")]
+        spark.createDataFrame(rows, "file_name string, line_no long, line string").write.mode(
+            "append").parquet(lines)
+        steps = [("ingest", lines), ("counts", f"{root}/ingest/messages"),
+                 ("changelog", f"{root}/ingest/messages")]
+        for job, source in steps:
+            assert main(["stream", job, "--source", source, "--out", f"{root}/{job}",
+                         "--checkpoint", f"{root}/cp-{job}", "--once"]) == 0
+    changes = spark.read.parquet(f"{root}/changelog/changelog").orderBy("seq").collect()
+    assert [r["count"] for r in changes] == [1, 2, 3, 4, 5, 6]
+    assert len({r["seq"] for r in changes}) == 6
+    assert spark.read.parquet(f"{root}/counts").agg({"count": "max"}).first()[0] == 6
+    board = ["stream", "leaderboard", "--source", f"{root}/ingest/messages", "--out", f"{root}/board",
+             "--checkpoint", f"{root}/cp-board", "--once"]
+    assert main(board) == 0
+    assert spark.read.parquet(f"{root}/board/lines").select("window_start").distinct().count() == 1
