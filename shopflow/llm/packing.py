@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,52 +27,42 @@ from shopflow.llm.common import in_parts, read_corpus, saved
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Encoded text chunks that one Python worker remembers.
-MEMO_CHUNKS = 150_000
+# Encoded parts of texts that one Python worker remembers, of each of two kinds.
+MEMO_PARTS = 400_000
 MEMO_CHARS = 64
-# A token never spans a space that a visible character follows, except at its start.
-CHUNK_START = re.compile(r" (?=\S)")
+# No token spans these places: before a space that a visible character follows ...
+SPACE = re.compile(r" (?=\S)")
+# ... and, within what lies between such spaces, before punctuation and around a single line break.
+WORD_END = re.compile(r"(?<=[^\W_])(?=[^\w\s'])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 SPECIAL = re.compile(r"<\|[^\s|]*\|>")
 
 PLAN_SCHEMA = ("length int, first_rank long, last_rank long, uses int, "
                "first_sequence long, first_offset long")
 
 
-class ChunkEncoder:
-    """Encodes texts to bytes of 32-bit ids, remembering the chunks that recur.
+class MemoEncoder:
+    """Encodes texts to bytes of 32-bit ids, remembering the parts that recur.
 
-    Byte-level BPE encodes the parts of a text between spaces one by one, so a
-    part's ids can be reused.  Texts that hold strings like special tokens are
-    encoded in one piece.
+    Byte-level BPE encodes words one by one, so their ids can be reused.  Texts that
+    hold strings like special tokens are encoded in one piece.
     """
 
     def __init__(self, tokenizer: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._memo: dict[str, bytes] = {}
-
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, in order."""
-        if len(self._memo) > MEMO_CHUNKS:
-            self._memo.clear()
-        memo, split = self._memo, []
-        for text in texts:
-            if SPECIAL.search(text):
-                split.append(None)
-                continue
-            first, *rest = CHUNK_START.split(text)
-            split.append([first, *map(" ".__add__, rest)])
-        new = list({c for chunks in split if chunks for c in chunks} - memo.keys())
-        known = dict(zip(new, self._encode_all(new)))
-        memo.update((c, ids) for c, ids in known.items() if len(c) <= MEMO_CHARS)
-        for text, chunks in zip(texts, split):
-            if chunks is None:
-                yield self._encode_all([text])[0]
-            else:
-                yield b"".join([memo[c] if c in memo else known[c] for c in chunks])
+        self._word = lru_cache(MEMO_PARTS)(self._encode_whole)
+        self._chunk = lru_cache(MEMO_PARTS)(
+            lambda chunk: b"".join(map(self._word, WORD_END.split(chunk))))
+
+    def _encode_whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if SPECIAL.search(text):
+            return self._encode_whole(text)
+        first, *rest = SPACE.split(text)
+        return b"".join([self._chunk(c) if len(c) <= MEMO_CHARS else self._encode_whole(c)
+                         for c in (first, *map(" ".__add__, rest))])
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
@@ -91,13 +82,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = ChunkEncoder(tokenizer), np.zeros(capacity + 1, np.int64)
+        encoder, seen = MemoEncoder(tokenizer), np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         for part in in_parts(batches):
             rows, ids = [], []
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            for doc, encoded in enumerate(encoder.encode(texts)):
-                encoded += end
+            for doc, text in enumerate(part.column("text")):
+                encoded = encoder.encode(text.as_py() or "") + end
                 total = len(encoded) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 if bounds[-1] != total:

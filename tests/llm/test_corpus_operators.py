@@ -74,6 +74,22 @@ def test_every_recurring_window_is_cut(docs):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        tokenizer = file.read()
+    return packing.MemoEncoder(tokenizer), Tokenizer.from_str(tokenizer)
+
+
+@given(st.lists(st.sampled_from(["a", "Zé", "12", "Ⅷ", "_", "'s", "'", " ", "\n", "\t", "\r", ".", ",%", "\x1c", "\x85",
+                                 "漢", "😀", "\u0301", "\u00a0", "x" * 70, "<|endoftext|>"]), max_size=12))
+def test_remembered_parts_encode_as_whole_texts(encoders, parts):
+    memo, tokenizer = encoders
+    text = "".join(parts)
+    ids = np.frombuffer(memo.encode(text), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_hold_all_ids_and_sequences_have_no_gaps(docs):
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
