@@ -65,6 +65,12 @@ class MemoEncoder:
                          for c in (first, *map(" ".__add__, rest))])
 
 
+@lru_cache(1)
+def shared_encoder(tokenizer: str) -> MemoEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return MemoEncoder(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
                  keep_ids: bool = False) -> DataFrame:
     """Tokenise whole texts, end each with id 0 and cut those longer than ``capacity``.
@@ -82,7 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = MemoEncoder(tokenizer), np.zeros(capacity + 1, np.int64)
+        encoder, seen = shared_encoder(tokenizer), np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         for part in in_parts(batches):
             rows, ids = [], []
