@@ -87,6 +87,7 @@ def count_changelog_job(messages: DataFrame, out_root: str, checkpoint: str,
     updates = valid_updates(messages)
     state_root = f"{out_root}/state"
     log_root = f"{out_root}/changelog"
+    old = versioned.OldVersions(state_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -101,11 +102,11 @@ def count_changelog_job(messages: DataFrame, out_root: str, checkpoint: str,
                                  (F.coalesce("_before", F.lit(0)) + F.col("_n")).alias("count")))
             write_batch(changelog, log_root, batch_id)
             added = batch.groupBy("topic", "product_id").agg(F.count(F.lit(1)).alias("_added"))
-            state = (previous.join(added, ["topic", "product_id"], "full_outer")
-                     .select("topic", "product_id",
-                             (F.coalesce("count", F.lit(0)) + F.coalesce("_added", F.lit(0)))
-                             .alias("count")))
-            versioned.write_version(state, state_root, batch_id)
+            changed = (added.join(base, ["topic", "product_id"], "left")
+                       .select("topic", "product_id",
+                               (F.coalesce("_before", F.lit(0)) + F.col("_added")).alias("count")))
+            versioned.write_version(changed, state_root, batch_id)
+            old.written(spark, batch_id)
         finally:
             batch.unpersist()
 

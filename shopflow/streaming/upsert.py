@@ -19,19 +19,16 @@ def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
 
     Keyed by (topic, product id), an update below the stored count is a
     replay and does not lower it, so merging is the maximum and replaying
-    a batch leaves the table unchanged.  The table is versioned per batch
-    under ``table_root``.
+    a batch leaves the table unchanged.  Each batch stores the keys it has
+    seen as a version under ``table_root``.
     """
     updates = parsing.parse_count_messages(records)
+    old = versioned.OldVersions(table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = versioned.read_previous(spark, table_root, batch_id, COUNT_STATE_SCHEMA)
-        best = batch.groupBy("topic", "product_id").agg(F.max("count").alias("_new"))
-        merged = (previous.join(best, ["topic", "product_id"], "full_outer")
-                  .select("topic", "product_id",
-                          F.greatest("count", "_new").alias("count")))
-        versioned.write_version(merged, table_root, batch_id)
+        best = batch.groupBy("topic", "product_id").agg(F.max("count").alias("count"))
+        versioned.write_version(best, table_root, batch_id)
+        old.written(batch.sparkSession, batch_id)
 
     writer = updates.writeStream.outputMode("append").foreachBatch(merge)
     return start(writer, checkpoint, available_now, processing_time)

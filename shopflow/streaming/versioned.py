@@ -1,36 +1,81 @@
 """A keyed table kept by a ``foreachBatch`` job, one version per micro-batch.
 
-Version ``n`` is written to ``<root>/version=<n>`` from version ``n - 1``
-and batch ``n``'s rows.  A batch that is replayed after a failure is
-recomputed from the same previous version and overwrites its own version,
-so the table never double-counts.  Micro-batch ids of one checkpoint are
-consecutive from 0, so the previous version of batch ``n > 0`` always
-exists.
+The last column of the table is a number that never falls; the others are its
+key.  Version ``n`` is written to ``<root>/version=<n>`` and holds only the keys
+that batch ``n`` changed; every ``FULL_EVERY``-th version holds all keys.  The table
+after batch ``n`` is the largest number per key since the last full version.
+
+A batch that is replayed after a failure is recomputed from the versions before it
+and overwrites its own, so the table never double-counts.  Micro-batch ids of one
+checkpoint are consecutive from 0, so the versions before batch ``n > 0`` always
+exist.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopflow.streaming.common import path_exists
 
+FULL_EVERY = 20
+
 
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version}"
 
 
+def _last_full(version: int) -> int:
+    return version - version % FULL_EVERY
+
+
+def _largest(rows: DataFrame) -> DataFrame:
+    *keys, number = rows.columns
+    return rows.groupBy(*keys).agg(F.max(number).alias(number))
+
+
+def _read(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
+    paths = [version_path(root, v) for v in range(_last_full(version), version + 1)]
+    return _largest(spark.read.schema(schema).parquet(*paths))
+
+
 def read_previous(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The table as it was before batch ``batch_id``."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    path = version_path(root, batch_id - 1)
-    if not path_exists(spark, path):
+    if not path_exists(spark, version_path(root, batch_id - 1)):
         raise RuntimeError(f"state version {batch_id - 1} is missing under {root}")
-    return spark.read.schema(schema).parquet(path)
+    return _read(spark, root, batch_id - 1, schema)
+
+
+def write_version(changed: DataFrame, root: str, batch_id: int) -> None:
+    """Store the rows that batch ``batch_id`` changed; lower numbers than before have no effect."""
+    if batch_id and batch_id == _last_full(batch_id):
+        before = read_previous(changed.sparkSession, root, batch_id, changed.schema)
+        changed = _largest(before.unionByName(changed))
+    changed.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+class OldVersions:
+    """Removes versions that one run of a job wrote and that no reader or replay needs.
+
+    Versions back to the last full one but one are kept, for readers that have just
+    started.  Those of earlier runs stay.
+    """
 
+    def __init__(self, root: str) -> None:
+        self._root = root
+        self._written: set[int] = set()
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, batch_id))
+    def written(self, spark: SparkSession, batch_id: int) -> None:
+        """Batch ``batch_id`` has stored its version, so the batches before it are committed."""
+        oldest = _last_full(max(batch_id - 1, 0)) - FULL_EVERY
+        for version in [v for v in self._written if v < oldest]:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version_path(self._root, version))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(version)
+        self._written.add(batch_id)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -52,4 +97,4 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     version = latest_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    return _read(spark, root, version, schema)

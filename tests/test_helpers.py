@@ -47,3 +47,18 @@ def test_versioned_table_reads_only_complete_versions(spark):
     assert versioned.read_latest(spark, root, spark.createDataFrame([], schema).schema).first()["n"] == 2
     with pytest.raises(RuntimeError):
         versioned.read_previous(spark, root, 5, spark.createDataFrame([], schema).schema)
+
+
+def test_versioned_table_stores_changes_and_drops_its_old_versions(spark, monkeypatch):
+    monkeypatch.setattr(versioned, "FULL_EVERY", 3)
+    root = tempfile.mkdtemp(prefix="shopflow-versions-")
+    schema = spark.createDataFrame([], "k string, n long").schema
+    old, expected = versioned.OldVersions(root), {}
+    for batch in range(11):
+        changed = {f"k{batch % 4}": batch, None: batch // 2}
+        versioned.write_version(spark.createDataFrame(list(changed.items()), schema), root, batch)
+        old.written(spark, batch)
+        expected |= changed
+        assert dict(map(tuple, versioned.read_latest(spark, root, schema).collect())) == expected
+    assert spark.read.parquet(versioned.version_path(root, 10)).count() == 2
+    assert sorted(int(v.split("=")[1]) for v in os.listdir(root)) == [6, 7, 8, 9, 10]
