@@ -6,13 +6,15 @@
     python -m shopflow stream counts      --source TOPICS_DIR --out DIR --checkpoint DIR
     python -m shopflow stream changelog   --source TOPICS_DIR --out DIR --checkpoint DIR
     python -m shopflow stream leaderboard --source TOPICS_DIR --out DIR --checkpoint DIR
+    python -m shopflow late-events --source TOPICS_DIR --board LEADERBOARD_DIR --out DIR
     python -m shopflow ingest-csv --source CSV_DIR --out DIR [--checkpoint DIR]
 
 TOPICS_DIR is a stored message log, such as the ``messages`` folder that the
 ingest job writes under its ``--out``.
 
 Streaming jobs run until stopped, one micro-batch every ``--every`` seconds,
-or with ``--once`` over what is available and then stop.  With
+or with ``--once`` over what is available and then stop.  ``--batch-limit``
+bounds a micro-batch, so that a first run does not take all history at once.  With
 ``--kafka SERVERS`` the counting and leaderboard jobs read the ``views`` and
 ``purchases`` topics from Kafka instead of ``--source`` (the counter from the
 earliest record, the leaderboard from the latest), and every job also
@@ -37,11 +39,12 @@ def _stream(args, spark):
 
     def source(start, all_topics):
         if kafka is not None:
-            return kafka.read_stream(spark, topics.EVENT_TOPICS, start)
-        return topics.topic_stream(spark, args.source, topics=None if all_topics else topics.EVENT_TOPICS)
+            return kafka.read_stream(spark, topics.EVENT_TOPICS, start, args.batch_limit)
+        return topics.topic_stream(spark, args.source, topics=None if all_topics else topics.EVENT_TOPICS,
+                                   max_files_per_trigger=args.batch_limit)
 
     if args.job == "ingest":
-        lines = ingest.event_line_stream(spark, args.source)
+        lines = ingest.event_line_stream(spark, args.source, args.batch_limit)
         queries = [ingest.ingest_stream_job(lines, args.out, args.checkpoint, publish=kafka, **trigger)]
     elif args.job == "counts":
         queries = [counts.running_counts_job(source("earliest", False), args.out, args.checkpoint,
@@ -69,10 +72,17 @@ def _ingest_csv(args, spark):
         return
     query = csv_ingest_stream_job(spark, args.source, args.out, args.checkpoint,
                                   available_now=args.once, processing_time=f"{args.every} seconds",
-                                  publish=kafka)
+                                  publish=kafka, max_files_per_trigger=args.batch_limit)
     query.awaitTermination()
 
 
+def _late_events(args, spark):
+    from shopflow.schemas import MESSAGE_SCHEMA
+    from shopflow.streaming.leaderboard import late_events
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(args.source)
+    late_events(messages, args.board).write.mode("errorifexists").parquet(args.out)
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="shopflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -100,6 +110,14 @@ def main(argv=None) -> int:
     csv.add_argument("--kafka", default=None, help="Kafka bootstrap servers")
     csv.add_argument("--master", default=None)
     stream.add_argument("--master", default=None, help="Spark master (default local[*])")
+    for job in (stream, csv):
+        job.add_argument("--batch-limit", type=int, default=None,
+                         help="most files, or Kafka records, that one micro-batch takes")
+    late = sub.add_parser("late-events", help="count the events that came too late for the leaderboard")
+    late.add_argument("--source", required=True, help="message log that the leaderboard job reads")
+    late.add_argument("--board", required=True, help="output folder of the leaderboard job")
+    late.add_argument("--out", required=True, help="new folder for the result")
+    late.add_argument("--master", default=None, help="Spark master (default local[*])")
     args = parser.parse_args(argv)
 
     if args.command == "stream" and args.job == "changelog" and args.kafka:
@@ -115,6 +133,9 @@ def main(argv=None) -> int:
             parser.error(f"unknown job {args.job}; see 'list'")
         registry[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return 0
+    if args.command == "late-events":
+        _late_events(args, spark)
+        return 0
     if args.command == "ingest-csv":
         _ingest_csv(args, spark)
         return 0

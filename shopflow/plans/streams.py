@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow import tables
 from shopflow.plans import shop_events, topic_messages
-from shopflow.schemas import SHOP_EVENT_SCHEMA
+from shopflow.schemas import MESSAGE_SCHEMA, SHOP_EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.streaming import counts as stream_counts
 from shopflow.streaming import ingest, leaderboard, topics, upsert
@@ -72,7 +72,8 @@ def leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = leaderboard.quarantine_job(stream, f"{out}/quarantine", f"{out}/checkpoint-quarantine")
     run_to_end(board)
     run_to_end(rejects)
-    leaderboard.record_late_events(spark, board, f"{out}/late_events")
+    leaderboard.late_events(spark.read.schema(MESSAGE_SCHEMA).parquet(_log(tables_dir)), out).write.parquet(
+        f"{out}/late_events")
     return leaderboard.leaderboard_lines(spark, out)
 
 

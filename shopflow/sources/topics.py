@@ -45,15 +45,18 @@ class FileTopics:
 class KafkaTopics:
     bootstrap_servers: str
 
-    def read_stream(self, spark: SparkSession, topics: list[str], start: str = "earliest") -> DataFrame:
+    def read_stream(self, spark: SparkSession, topics: list[str], start: str = "earliest",
+                    max_records_per_trigger: int | None = None) -> DataFrame:
         """Topics as a stream of ``seq, topic, msg_key, value, published_at`` strings.
 
         ``seq`` is the partition offset, so it orders one partition only.
         """
+        limit = {"maxOffsetsPerTrigger": max_records_per_trigger} if max_records_per_trigger else {}
         raw = (spark.readStream.format("kafka")
                .option("kafka.bootstrap.servers", self.bootstrap_servers)
                .option("subscribe", ",".join(topics))
                .option("startingOffsets", start)
+               .options(**limit)
                .load())
         return raw.select(F.col("offset").alias("seq"), "topic",
                           F.col("key").cast("string").alias("msg_key"),

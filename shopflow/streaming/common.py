@@ -63,12 +63,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over this run."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total

@@ -3,7 +3,7 @@
 Windowed counts are a stateful aggregate in ``append`` mode with an
 event-time watermark: a window is emitted once, in the micro-batch after
 the watermark passes its end, and events for an emitted window are
-dropped and counted in the query progress (``numRowsDroppedByWatermark``).
+dropped; ``late_events`` counts them.
 All rows of a window are emitted in the same micro-batch, so ranking and
 formatting them is an ordinary batch step in ``foreachBatch``.
 """
@@ -18,7 +18,9 @@ from shopflow.constants import TOP_K, WATERMARK_DELAY, WINDOW
 from shopflow.operators import counts, parsing, ranking, windows
 from shopflow.operators import leaderboard as lb
 from shopflow.sources.topics import KafkaTopics
-from shopflow.streaming.common import dropped_by_watermark, start, write_batch
+from shopflow.streaming.common import start, write_batch
+
+WINDOW_TOTAL_SCHEMA = "window_start timestamp, window_end timestamp, events long, window_length string"
 
 
 def closed_window_counts(events: DataFrame, window: str = WINDOW, delay: str = WATERMARK_DELAY,
@@ -28,6 +30,11 @@ def closed_window_counts(events: DataFrame, window: str = WINDOW, delay: str = W
                                  first_seen=first_seen)
 
 
+def window_totals(window_rows: DataFrame) -> DataFrame:
+    return window_rows.groupBy("window_start", "window_end").agg(
+        F.sum(F.col("views") + F.col("purchases")).alias("events"))
+
+
 def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window: str = WINDOW,
                     delay: str = WATERMARK_DELAY, k: int = TOP_K,
                     available_now: bool = True,
@@ -37,15 +44,20 @@ def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window:
 
     Writes, per micro-batch, ranked rows to ``<out_root>/ranked`` and the
     text lines to ``<out_root>/lines`` partitioned by topic, so each list
-    reaches its own topic only.  With ``publish`` the lines also go to
+    reaches its own topic only.  The events counted in each window go to
+    ``<out_root>/windows``, from which ``late_events`` tells how many came
+    too late.  With ``publish`` the lines also go to
     those Kafka topics (at least once).
     """
     events = parsing.product_events(messages)
     window_rows = closed_window_counts(events, window, delay)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         ranked = ranking.top_products_per_window(batch, k=k).persist()
         try:
+            totals = window_totals(batch).withColumn("window_length", F.lit(window))
+            write_batch(totals, f"{out_root}/windows", batch_id)
             write_batch(ranked, f"{out_root}/ranked", batch_id)
             lines = lb.lines_by_topic(ranked)
             write_batch(lines, f"{out_root}/lines", batch_id, ["topic"])
@@ -53,6 +65,7 @@ def leaderboard_job(messages: DataFrame, out_root: str, checkpoint: str, window:
                 publish.write(lines.withColumn("msg_key", F.lit(None).cast("string")))
         finally:
             ranked.unpersist()
+            batch.unpersist()
 
     writer = window_rows.writeStream.outputMode("append").foreachBatch(emit)
     return start(writer, checkpoint, available_now, processing_time)
@@ -67,12 +80,27 @@ def quarantine_job(messages: DataFrame, out_path: str, checkpoint: str,
     return start(writer, checkpoint, available_now, processing_time)
 
 
-def record_late_events(spark: SparkSession, query: StreamingQuery, path: str) -> int:
-    """Write the number of late rows the query dropped in this run (one row) and return it."""
-    dropped = dropped_by_watermark(query)
-    spark.createDataFrame([(str(query.runId), dropped)],
-                          "run_id string, dropped bigint").write.mode("append").parquet(path)
-    return dropped
+def late_events(messages: DataFrame, out_root: str) -> DataFrame:
+    """Views and purchases that came too late for the leaderboard, per window.
+
+    ``messages`` is the log that the job read, as a batch.  Whatever it holds for a
+    window that has closed, beyond what the job counted there, came late.  Spark's own
+    count of dropped rows is no use here: it counts products, not events.  Returns
+    ``window_start``, ``window_end``, ``late`` (above zero); windows after the last one
+    emitted are left out.
+    """
+    spark = messages.sparkSession
+    counted = spark.read.schema(WINDOW_TOTAL_SCHEMA).parquet(f"{out_root}/windows")
+    job = counted.agg(F.min("window_length").alias("length"), F.max("window_end").alias("end")).first()
+    if job.end is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, late long")
+    events = parsing.product_events(messages)
+    received = window_totals(windows.window_counts(events, job.length, first_seen=False))
+    return (received.where(F.col("window_end") <= F.lit(job.end))
+            .join(counted.select("window_start", F.col("events").alias("in_time")), "window_start", "left")
+            .select("window_start", "window_end",
+                    (F.col("events") - F.coalesce("in_time", F.lit(0))).alias("late"))
+            .where("late > 0"))
 
 
 def leaderboard_lines(spark: SparkSession, out_root: str) -> DataFrame:

@@ -63,6 +63,9 @@ def test_ingested_messages_feed_the_counting_jobs(spark):
     assert len({r["seq"] for r in changes}) == 6
     assert spark.read.parquet(f"{root}/counts").agg({"count": "max"}).first()[0] == 6
     board = ["stream", "leaderboard", "--source", f"{root}/ingest/messages", "--out", f"{root}/board",
-             "--checkpoint", f"{root}/cp-board", "--once"]
+             "--checkpoint", f"{root}/cp-board", "--once", "--batch-limit", "1"]
     assert main(board) == 0
+    assert main(["late-events", "--source", f"{root}/ingest/messages", "--board", f"{root}/board",
+                 "--out", f"{root}/late"]) == 0
+    assert spark.read.parquet(f"{root}/late").columns == ["window_start", "window_end", "late"]
     assert spark.read.parquet(f"{root}/board/lines").select("window_start").distinct().count() == 1

@@ -16,7 +16,7 @@ from shopflow.operators.parsing import product_events
 from shopflow.schemas import MESSAGE_SCHEMA
 from shopflow.streaming import counts as stream_counts
 from shopflow.streaming import leaderboard, topics
-from shopflow.streaming.common import dropped_by_watermark, run_to_end
+from shopflow.streaming.common import run_to_end
 
 # batch, seq, time, event type, product, category ("" for none); carts are not published.
 EVENTS = [
@@ -42,9 +42,9 @@ def _message(seq, time, event_type, product, category):
     return (seq, topic, None, f'"{line}"', None)
 
 
-def _deliver(spark, landing, batch):
+def _deliver(spark, landing, batch, repeats=1):
     rows = [_message(seq, t, e, p, c) for b, seq, t, e, p, c in EVENTS
-            if b == batch and e in ("view", "purchase")]
+            if b == batch and e in ("view", "purchase")] * repeats
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(
         os.path.join(landing, f"delivery-{batch}"))
 
@@ -64,16 +64,18 @@ def test_leaderboard_restarts_late_data_and_watermark(spark):
     landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
     checkpoint = os.path.join(root, "checkpoint")
     emitted_after = {}
-    dropped_after = {}
+    late_after = {}
     for batch in range(1, 6):
-        _deliver(spark, landing, batch)
+        _deliver(spark, landing, batch, repeats=10 if batch == 3 else 1)  # ten late views of one product
         stream = topics.topic_stream(spark, f"{landing}/delivery-*", topics=None)
-        query = run_to_end(leaderboard.leaderboard_job(stream, out, checkpoint))
-        dropped_after[batch] = dropped_by_watermark(query)
+        run_to_end(leaderboard.leaderboard_job(stream, out, checkpoint))
+        log = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{landing}/delivery-*")
+        late_after[batch] = [r.late for r in leaderboard.late_events(log, out).collect()]
         emitted_after[batch] = set(_reports(spark, out))
     assert emitted_after[1] == set()
     assert emitted_after[2] == {"00:00"}
-    assert emitted_after[3] == {"00:00"} and dropped_after[3] == 1
+    assert emitted_after[3] == {"00:00"}
+    assert late_after == {1: [], 2: [], 3: [10], 4: [10], 5: [10]}
     assert emitted_after[4] == {"00:00"}
     assert emitted_after[5] == {"00:00", "00:01"}
     reports = _reports(spark, out)
