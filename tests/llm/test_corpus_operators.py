@@ -129,6 +129,14 @@ def test_quality_rejects_noise_and_keeps_clean_text(spark):
     assert {n for n, k in keep.items() if not k} == {100, 101, 102}
 
 
+def test_quality_rejects_a_single_odd_word_in_clean_text(spark):
+    # invented texts; the odd word stands for an insult
+    rows = [(n, _text(n, 300), "en") for n in range(60)] + [(100, _text(100, 150) + " wkqzup " + _text(101, 150), "en")]
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(50)], "doc_id long, quality int, toxic int")
+    judged = quality.classify(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels)
+    assert _rows(judged.where("not keep"), "doc_id").keys() == {100}
+
+
 @given(st.lists(st.sampled_from(["\\", "<", "/", "s>", "</s>", "[INST]", "a", "<|end|>", "|>"])).map("".join))
 def test_escaped_texts_have_no_control_strings_and_come_back(text):
     assert chat.unescape(chat.escape(text)) == text
