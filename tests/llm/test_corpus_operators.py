@@ -15,6 +15,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopflow.llm import (chat, decontamination, edit_fingerprint, language_model, packing, quality,
                           repeats, simhash, url_rules, warc)
 
@@ -111,6 +112,13 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(docs):
     assert packed.sequence_id.nunique() <= len(first_fit)
 
 
+def test_pipeline_sequences_hold_the_ids_of_their_texts(spark, docs):
+    packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id < 3"), "")
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer())
+    texts = {n: tokenizer.decode(ids[:-1]) for n, ids in packed.select("doc_id", "ids").collect()}
+    assert texts == {n: _text(n, 60) for n in range(3)}
+
+
 def test_reparameterised_questions_are_found_if_slots_agree(spark):
     item = "Then Alice has 3 apples and 12.5 kg of flour, so Alice will bake for 4 hours."
     texts = ["Well. " + item, item.replace("Alice", "Bob").replace("3", "70").replace("kg", "lb"),
