@@ -16,8 +16,8 @@ from shopflow.llm.common import broadcast_if_small, read_corpus, saved
 
 WINDOW_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Placeholders a window may have; with more, it would match nearly anything.
-MAX_SLOTS = 2
+# Words besides placeholders that an item needs to be recognised with other values.
+MIN_LITERALS = 3
 BROADCAST_ROWS = 200_000
 
 # Units of measure that may follow a number.
@@ -57,20 +57,46 @@ def window_hashes(template: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Each item's windows with their slots: place in the window and value there."""
+    """Each item's windows with their slots: place in the window and value there.
+
+    Items of little but placeholders are ``exact``: their values have to be the same.  For
+    others, windows of placeholders alone tell nothing and are left out.
+    """
     items = benchmark.select("item_id", words(F.col("text")).alias("words"),
                              template_words(F.col("text")).alias("template"))
-    placed = items.select("item_id", "words", "template",
+    literals = F.size(F.filter("template", lambda w: ~w.rlike(SLOT)))
+    placed = items.select("item_id", "words", "template", (literals < MIN_LITERALS).alias("exact"),
                           F.posexplode(window_hashes(F.col("template"))).alias("item_at", "hash"))
     values = F.transform(F.slice("words", F.col("item_at") + 1, WINDOW_WORDS), lambda w, k: F.struct(
         k.alias("place"), w.alias("value"), F.get("template", F.col("item_at") + k).alias("word")))
     slots = F.filter(values, lambda v: v["word"].rlike(SLOT))
-    chosen = placed.select("item_id", "item_at", "hash", slots.alias("slots")).where(
-        F.size("slots") <= MAX_SLOTS)
+    chosen = placed.select("item_id", "exact", "item_at", "hash", slots.alias("slots")).where(
+        F.col("exact") | (F.size("slots") < WINDOW_WORDS))
     sizes = chosen.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     return chosen.join(sizes, "item_id")
 
 
+def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Pairs for items shorter than a window, found as a whole; None without such items."""
+    items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(
+        F.size("words").between(1, WINDOW_WORDS - 1))
+    lengths = [r.n for r in items.select(F.size("words").alias("n")).distinct().collect()]
+    if not lengths:
+        return None
+
+    def runs(length: int) -> Column:
+        places = F.sequence(F.lit(1), F.size("words") - length + 1)
+        return F.when(F.size("words") >= length, F.transform(
+            places, lambda i: F.xxhash64(F.slice("words", i, length)))).otherwise(
+            F.array().cast("array<long>"))
+
+    found = docs.select("doc_id", words(F.col("text")).alias("words")).select(
+        "doc_id", F.explode(F.flatten(F.array(*map(runs, lengths)))).alias("hash"))
+    known = items.select("item_id", F.xxhash64("words").alias("hash"))
+    return found.join(broadcast_if_small(known, BROADCAST_ROWS), "hash").select(
+        "doc_id", "item_id", F.lit(1.0).alias("similarity"), F.lit(False).alias("reparameterised")).distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame,
                  min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
@@ -78,8 +104,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
     Returns ``doc_id``, ``item_id``, ``similarity`` (the share of the item's windows
     found with consistent slots, at least ``min_similarity``) and ``reparameterised``
     (whether any value differs).  Items of fewer than five words, or of little but
-    placeholders, say too little to be recognised and match nothing; nor do null or
-    empty texts.  Repeated rows give one pair.  Needs ``doc_id`` and ``text`` of the
+    placeholders, are found with their own values only.  Null or empty texts match nothing.  Repeated rows give one pair.  Needs ``doc_id`` and ``text`` of the
     documents, ``item_id`` and ``text`` of the benchmark.
     """
     known = broadcast_if_small(saved(benchmark_windows(benchmark), "benchmark"), BROADCAST_ROWS)
@@ -90,10 +115,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
         s["value"].alias("item"),
         F.get(words(F.col("text")), F.col("doc_at") + s["place"]).alias("doc")))
     met = windows.join(known, "hash").select(
-        "doc_id", "item_id", "item_windows", "item_at",
+        "doc_id", "item_id", "item_windows", "exact", "item_at",
         (F.col("doc_at") - F.col("item_at")).alias("shift"),
         F.when(F.size("slots") > 0, filled).otherwise(F.array().cast(
-            "array<struct<item:string,doc:string>>")).alias("filled"))
+            "array<struct<item:string,doc:string>>")).alias("filled")).where(
+        ~F.col("exact") | F.forall("filled", lambda s: s["item"] == s["doc"]))
     # one occurrence of an item: its windows at one distance from their places in the item
     places = met.groupBy("doc_id", "item_id", "item_windows", "shift").agg(
         F.collect_set("item_at").alias("found"),
@@ -103,9 +129,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
     pairs = consistent.groupBy("doc_id", "item_id", "item_windows").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found"),
         F.max(F.exists("filled", lambda s: s["item"] != s["doc"])).alias("reparameterised"))
-    return pairs.withColumn("similarity", F.col("found") / F.col("item_windows")).where(
+    similar = pairs.withColumn("similarity", F.col("found") / F.col("item_windows")).where(
         F.col("similarity") >= min_similarity).select(
         "doc_id", "item_id", "similarity", "reparameterised")
+    short = short_items(docs, benchmark)
+    return similar if short is None else similar.unionByName(short)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

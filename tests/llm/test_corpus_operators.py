@@ -128,6 +128,19 @@ def test_reparameterised_questions_are_found_if_slots_agree(spark):
     assert _rows(found, "doc_id", "reparameterised") == {0: (False,), 1: (True,)}
 
 
+def _found(spark, items, texts):
+    found = decontamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                         spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {tuple(r) for r in found.select("doc_id", "item_id", "reparameterised").collect()}
+
+
+def test_questions_of_many_numbers_or_few_words_are_found(spark):
+    items = ["What is 12 + 7 - 3 * 5?", "What is the sum of 12, 7, 9, 4 and 5?", "Name three primes."]
+    texts = ["So: " + items[0], "what is the sum of 3, 4 apples", "What is the sum of 1, 2, 3, 6 and 8?",
+             "Please name three primes now", "What is 1 + 2 - 4 * 6?"]
+    assert _found(spark, items, texts) == {(0, 0, False), (2, 1, True), (3, 2, False)}
+
+
 def test_quality_rejects_noise_and_keeps_clean_text(spark):
     rows = [(n, _text(n, 80), "en") for n in range(60)] + [
         (100, "%%$ #@! " * 40, "en"), (101, "aor " * 90, "en"), (102, None, None), (103, _text(500, 80), "xx")]
