@@ -49,6 +49,24 @@ def template_words(text: Column) -> Column:
     return words(F.regexp_replace(units, NAME_PATTERN, NAME))
 
 
+def with_templates(texts: DataFrame) -> DataFrame:
+    """Add ``template``, and ``named``, where names that start a sentence are placeholders too.
+
+    A word that starts a sentence is a name if the text has it capitalised within one.
+    """
+    read = texts.withColumns({
+        "template": template_words(F.col("text")),
+        "cased": F.array_remove(F.split("text", GAPS), ""),
+        "names": F.array_distinct(F.regexp_extract_all("text", F.lit(NAME_PATTERN), F.lit(0)))})
+
+    def named(word: Column, at: Column) -> Column:
+        cased = F.get("cased", at)
+        return F.when((F.lower(cased) != cased) & F.array_contains("names", cased), NAME).otherwise(word)
+
+    return read.withColumn("named", F.when(F.size("names") > 0, F.transform("template", named)).otherwise(
+        F.col("template"))).drop("cased", "names")
+
+
 def window_hashes(template: Column) -> Column:
     """A hash for every ``WINDOW_WORDS`` template words in a row."""
     places = F.sequence(F.lit(0), F.size(template) - WINDOW_WORDS)
@@ -62,8 +80,8 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     Items of little but placeholders are ``exact``: their values have to be the same.  For
     others, windows of placeholders alone tell nothing and are left out.
     """
-    items = benchmark.select("item_id", words(F.col("text")).alias("words"),
-                             template_words(F.col("text")).alias("template"))
+    items = with_templates(benchmark.select("item_id", "text")).select(
+        "item_id", words(F.col("text")).alias("words"), F.col("named").alias("template"))
     literals = F.size(F.filter("template", lambda w: ~w.rlike(SLOT)))
     placed = items.select("item_id", "words", "template", (literals < MIN_LITERALS).alias("exact"),
                           F.posexplode(window_hashes(F.col("template"))).alias("item_at", "hash"))
@@ -108,9 +126,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame,
     documents, ``item_id`` and ``text`` of the benchmark.
     """
     known = broadcast_if_small(saved(benchmark_windows(benchmark), "benchmark"), BROADCAST_ROWS)
-    # the template is a column of its own, so as to be made once for all windows
-    windows = docs.select("doc_id", "text", template_words(F.col("text")).alias("template")).select(
-        "doc_id", "text", F.posexplode(window_hashes(F.col("template"))).alias("doc_at", "hash"))
+    # templates are columns of their own, so as to be made once for all windows
+    hashed = with_templates(docs.select("doc_id", "text")).select(
+        "doc_id", "text", window_hashes(F.col("template")).alias("plain"),
+        F.when(F.col("named") != F.col("template"), window_hashes(F.col("named"))).alias("named"))
+    # whether the item has a name at the start of a sentence is unknown, so both readings count
+    other = F.filter(F.transform("named", lambda h, i: F.struct(i.alias("doc_at"), h.alias("hash"))),
+                     lambda w: w["hash"] != F.get("plain", w["doc_at"]))
+    plain = F.transform("plain", lambda h, i: F.struct(i.alias("doc_at"), h.alias("hash")))
+    windows = hashed.select("doc_id", "text", F.inline(F.when(F.col("named").isNull(), plain).otherwise(
+        F.concat(plain, other))))
     filled = F.transform("slots", lambda s: F.struct(
         s["value"].alias("item"),
         F.get(words(F.col("text")), F.col("doc_at") + s["place"]).alias("doc")))

@@ -141,6 +141,13 @@ def test_questions_of_many_numbers_or_few_words_are_found(spark):
     assert _found(spark, items, texts) == {(0, 0, False), (2, 1, True), (3, 2, False)}
 
 
+def test_names_at_the_start_of_sentences_may_differ(spark):
+    item = ("Natalia sold 48 clips in April. Natalia then sold half as many in May. "
+            "How many clips did Natalia sell?")
+    texts = [item, item.replace("Natalia", "Bianca").replace("48", "60"), "How many did The How sell? " + item]
+    assert _found(spark, [item], texts) == {(0, 0, False), (1, 0, True), (2, 0, False)}
+
+
 def test_quality_rejects_noise_and_keeps_clean_text(spark):
     rows = [(n, _text(n, 80), "en") for n in range(60)] + [
         (100, "%%$ #@! " * 40, "en"), (101, "aor " * 90, "en"), (102, None, None), (103, _text(500, 80), "xx")]
