@@ -18,11 +18,10 @@ from shopflow import tables
 from shopflow.constants import PURCHASE, VIEW
 from shopflow.functions import lines as L
 from shopflow.operators import ordered, parsing, routing
-from shopflow.operators.ingest import (INGESTED_SCHEMA, MESSAGE_COLUMNS, csv_messages, csv_quarantine,
-                                       file_messages)
+from shopflow.operators.ingest import INGESTED_SCHEMA, MESSAGE_COLUMNS, file_messages, numbered_messages
 from shopflow.schemas import EVENT_SCHEMA
 from shopflow.session import run_folder
-from shopflow.sources.event_files import read_event_csv
+from shopflow.sources.event_files import number_lines, plain_lines
 from shopflow.sources.topics import FileTopics
 
 SHARDS = 4
@@ -51,18 +50,16 @@ def write_event_table(lines: DataFrame, table_path: str, quarantine_path: str) -
 
 def ingest_csv_files(spark: SparkSession, csv_path: str, topics: FileTopics,
                      quarantine_path: str) -> None:
-    """Ingest raw CSV event files: publish routed messages, quarantine lines that do not load.
+    """Ingest event files as delivered: publish routed messages, quarantine lines that do not load.
 
-    Spark's CSV reader applies the declared schema; a line with another
-    field count, an unreadable time or price, or a header lands in the
-    quarantine with its file name (the CSV reader gives no line numbers).
+    Messages are numbered 1, 2, 3, ... (``seq``) by file name and line.  A line with another
+    field count, an unreadable time or price, or a header lands in the quarantine with its
+    file and line number.
     """
-    events = read_event_csv(spark, csv_path).persist()
-    try:
-        topics.write(csv_messages(events))
-        csv_quarantine(events).write.mode("append").parquet(quarantine_path)
-    finally:
-        events.unpersist()
+    lines = number_lines(plain_lines(spark, csv_path))
+    numbered = numbered_messages(lines, delivery=0)
+    topics.write(numbered.withColumn("seq", F.col("seq") + 1).withColumn("msg_key", F.lit(None).cast("string")))
+    parsing.rejected_event_lines(lines).write.mode("append").parquet(quarantine_path)
 
 
 def load_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:

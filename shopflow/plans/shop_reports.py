@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import tables
-from shopflow.operators import catalogue, counts, ranking, visits, windows
+from shopflow.constants import PURCHASE, VIEW
+from shopflow.operators import catalogue, counts, ranking, reach, related, visits, windows
+from shopflow.session import run_folder
 
 
 def daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +90,50 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
        count(DISTINCT product_id) AS products
 FROM v GROUP BY user_id, visit
 """
+
+
+def related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product the five others most often viewed in the same session."""
+    events = tables.read_table(spark, tables_dir, tables.SHOP_EVENTS)
+    return related.related_products(events.where(
+        (F.col("event_type") == VIEW) & F.col("product_id").isNotNull() & F.col("user_session").isNotNull()))
+
+
+RELATED_PRODUCTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT user_session, product_id FROM shop_events
+  WHERE event_type = 'view' AND product_id IS NOT NULL AND user_session IS NOT NULL),
+p AS (
+  SELECT a.product_id, b.product_id AS related_product_id, count(*) AS sessions
+  FROM v a JOIN v b USING (user_session) WHERE a.product_id <> b.product_id GROUP BY ALL)
+SELECT product_id,
+       CAST(row_number() OVER (PARTITION BY product_id
+                               ORDER BY sessions DESC, related_product_id) AS INTEGER) AS rank,
+       related_product_id, sessions
+FROM p QUALIFY rank <= 5
+"""
+
+
+def daily_product_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated different viewers and buyers per product and UTC day, rolled up from minute summaries.
+
+    The summaries are stored first; the days are computed from them alone.
+    """
+    events = tables.read_table(spark, tables_dir, tables.SHOP_EVENTS).where(
+        F.col("event_type").isin(VIEW, PURCHASE) & F.col("event_time").isNotNull()
+        & F.col("product_id").isNotNull() & F.col("user_id").isNotNull())
+    summaries = f"{run_folder(spark, 'product-reach')}/minutes"
+    reach.minute_reach(events).write.parquet(summaries)
+    return reach.daily_reach(spark.read.parquet(summaries))
+
+
+# The exact numbers, which the estimates come close to.
+DAILY_PRODUCT_REACH_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, product_id,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'view') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers
+FROM shop_events
+WHERE event_type IN ('view', 'purchase') AND event_time IS NOT NULL AND product_id IS NOT NULL
+  AND user_id IS NOT NULL
+GROUP BY ALL
+"""

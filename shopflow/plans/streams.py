@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow import tables
-from shopflow.plans import shop_events, topic_messages
+from shopflow.plans import event_files, shop_events, topic_messages
 from shopflow.schemas import MESSAGE_SCHEMA, SHOP_EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.streaming import counts as stream_counts
@@ -100,8 +100,28 @@ def upsert_count_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "upsert-counts")
     records = topics.topic_stream(spark, tables.table_path(tables_dir, tables.COUNT_RECORDS),
                                   topics=None)
-    run_to_end(upsert.upsert_counts_job(records, f"{out}/table", f"{out}/checkpoint"))
-    return upsert.current_table(spark, f"{out}/table")
+    run_to_end(upsert.upsert_counts_job(records, f"{out}/checkpoint"))
+    return upsert.current_table(spark, f"{out}/checkpoint")
+
+
+def live_path_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live path: event files to topics, and from there one keyed JSON count per message.
+
+    Two checkpointed jobs, of which the second reads what the first has published.
+    """
+    out = run_folder(spark, "live-path")
+    lines = ingest.event_line_stream(spark, tables.table_path(tables_dir, tables.EVENT_FILE_LINES))
+    run_to_end(ingest.ingest_stream_job(lines, out, f"{out}/checkpoint-ingest"))
+    messages = topics.topic_stream(spark, f"{out}/messages")
+    run_to_end(stream_counts.count_changelog_job(messages, out, f"{out}/checkpoint-counts"))
+    return published_updates(spark, out)
+
+
+def published_updates(spark: SparkSession, out: str) -> DataFrame:
+    """Published count updates with the file and line of the message that each counts."""
+    places = spark.read.parquet(f"{out}/messages").select("seq", "file_name", "line_no")
+    updates = spark.read.parquet(f"{out}/changelog").select("seq", "topic", "product_id", "count", "value")
+    return updates.join(places, "seq").select("file_name", "line_no", "topic", "product_id", "count", "value")
 
 
 # DuckDB statements of the final results.
@@ -139,6 +159,23 @@ SELECT seq, topic, product_id,
 FROM v
 """
 
+# Messages in (file, line) order; copies of a line are adjacent and cannot be told apart.
+LIVE_PATH_FROM_FILES_SQL = f"""
+WITH m AS ({event_files.INGEST_EVENT_FILES_SQL}),
+c AS (
+  SELECT file_name, line_no, topic,
+         string_split(regexp_replace(replace(value ->> '$', '"', ''), ',+$', ''), ',') AS f
+  FROM m),
+v AS (
+  SELECT file_name, line_no, CASE topic WHEN 'views' THEN 'top-views' ELSE 'top-purchases' END AS topic,
+         f[3] AS product_id
+  FROM c WHERE len(f) >= 9),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, product_id ORDER BY file_name, line_no) AS count
+  FROM v)
+SELECT *, json_object('productId', product_id, 'count', count)::VARCHAR AS value FROM n
+"""
+
 UPSERT_COUNT_TABLE_SQL = """
 SELECT topic, value ->> '$.productId' AS product_id, max(CAST(value ->> '$.count' AS BIGINT)) AS count
 FROM count_records

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shopflow import tables
 from shopflow.constants import PURCHASES_TOPIC, VIEWS_TOPIC
-from shopflow.operators import counts, lateness, parsing, ranking, sketches, windows
+from shopflow.operators import corrections, counts, lateness, parsing, ranking, sketches, windows
 from shopflow.operators.ordered import order_range
-from shopflow.session import run_folder
+from shopflow.session import checkpoint_root, run_folder
 from shopflow.operators import leaderboard as lb
 
 
@@ -110,6 +110,15 @@ def leaderboard_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.lines_by_topic(ranked)
 
 
+def leaderboard_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaderboard lines that are wrong because late messages were dropped, with the right ones."""
+    messages = _messages(spark, tables_dir)
+    events = parsing.product_events(messages)
+    late = lateness.late_messages(events.select("seq", "event_time"), bounds=order_range(messages, "seq"))
+    checkpoint_root(spark)  # the few late messages are read several times
+    return corrections.leaderboard_corrections(events, late.checkpoint())
+
+
 # DuckDB statements of the exact results.
 
 _COUNTER = """
@@ -187,8 +196,9 @@ SELECT seq, event_time, window_start, watermark FROM w
 WHERE window_start + INTERVAL 60 SECOND <= watermark
 """
 
-_MESSAGE_WINDOWS = f"""{_CONSUMER},
-wc AS (
+
+def _window_counts_sql(name: str, events: str) -> str:
+    return f"""{name} AS (
   SELECT to_timestamp(floor(epoch(event_time) / 60) * 60) AS window_start,
          to_timestamp(floor(epoch(event_time) / 60) * 60 + 60) AS window_end,
          product_id,
@@ -197,20 +207,40 @@ wc AS (
          first(category_code ORDER BY event_time, seq) AS category_code,
          min(event_time) AS first_event_time,
          first(seq ORDER BY event_time, seq) AS first_seq
-  FROM acc GROUP BY ALL)"""
+  FROM {events} GROUP BY ALL)"""
 
-MESSAGE_WINDOW_COUNTS_SQL = f"""{_MESSAGE_WINDOWS}
-SELECT * FROM wc
-"""
 
-LEADERBOARD_BATCH_SQL = f"""{_MESSAGE_WINDOWS},
-m AS (SELECT window_start, window_end, product_id, category_code, 'views' AS metric, views AS count FROM wc
-      UNION ALL
-      SELECT window_start, window_end, product_id, category_code, 'purchases', purchases FROM wc),
-r AS (SELECT *, row_number() OVER (PARTITION BY window_start, metric ORDER BY count DESC, product_id) AS rank
-      FROM m QUALIFY rank <= 5)
+def _lines_sql(window_counts: str) -> str:
+    return f"""
 SELECT CASE metric WHEN 'views' THEN 'top-views' ELSE 'top-purchases' END AS topic,
        window_start, window_end,
        metric || ':' || string_agg(product_id || ' (' || coalesce(category_code, 'null') || '), ', '' ORDER BY rank) AS value
-FROM r GROUP BY metric, window_start, window_end
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start, metric ORDER BY count DESC, product_id) AS rank
+  FROM (SELECT window_start, window_end, product_id, category_code, 'views' AS metric, views AS count
+        FROM {window_counts}
+        UNION ALL
+        SELECT window_start, window_end, product_id, category_code, 'purchases', purchases
+        FROM {window_counts})
+  QUALIFY rank <= 5)
+GROUP BY metric, window_start, window_end"""
+
+
+_MESSAGE_WINDOWS = f"{_CONSUMER}, {_window_counts_sql('wc', 'acc')}"
+
+MESSAGE_WINDOW_COUNTS_SQL = f"""{_MESSAGE_WINDOWS}
+SELECT * FROM wc
+"""
+
+LEADERBOARD_BATCH_SQL = _MESSAGE_WINDOWS + _lines_sql("wc")
+
+LEADERBOARD_CORRECTIONS_SQL = f"""{_MESSAGE_WINDOWS},
+late AS ({LATE_MESSAGE_DROPS_SQL}),
+in_time AS (SELECT * FROM acc WHERE seq NOT IN (SELECT seq FROM late)),
+{_window_counts_sql("tc", "in_time")},
+published AS ({_lines_sql("tc")}),
+corrected AS ({_lines_sql("wc")})
+SELECT c.topic, c.window_start, c.window_end, p.value AS published, c.value AS corrected
+FROM corrected c LEFT JOIN published p USING (topic, window_start)
+WHERE p.value IS DISTINCT FROM c.value
 """

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.sources.published import publish_once
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,14 @@ class FileTopics:
         """Publish messages; each row goes to the folder of its ``topic`` column."""
         messages.write.mode(mode).partitionBy("topic").parquet(self.path())
 
+    def publish_part(self, messages: DataFrame, topic: str, part: str) -> bool:
+        """Publish those of ``messages`` that belong to ``topic`` as ``part``, unless it is there already.
+
+        Readers see all of the part or none.  Returns whether it was published now.
+        """
+        own = messages.where(F.col("topic") == topic).drop("topic")
+        return publish_once(own, f"{self.path()}/topic={topic}/part={part}")
+
     def read(self, spark: SparkSession, topics: list[str] | None = None,
              schema: str | None = None) -> DataFrame:
         """All messages or those of some topics; without a ``schema`` there must be at least one."""

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopflow.sources.paths import is_file
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path for a file stream source that reads exactly ``path``, a file or a folder.
@@ -15,18 +20,11 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     is already a glob are kept.
     """
     path = path.rstrip("/")
-    if any(ch in path for ch in "*?[{") or not _is_file(spark, path):
+    if any(ch in path for ch in "*?[{") or not is_file(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -37,6 +35,21 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
+def start_with_rocksdb(spark: SparkSession, writer: DataStreamWriter, checkpoint: str,
+                       available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """``start`` for a query whose state only the RocksDB store can hold, whatever the session uses."""
+    own = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return start(writer, checkpoint, available_now, processing_time)
+    finally:
+        if own is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, own)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; a failure raises."""
     query.awaitTermination()
@@ -56,10 +69,3 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_folder(root, batch_id))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from shopflow.constants import OUTPUT_TOPICS
 from shopflow.operators import count_messages, parsing
-from shopflow.operators.ordered import running_aggregate
 from shopflow.operators.routing import topic_for
+from shopflow.sources.published import publish_once
 from shopflow.sources.topics import KafkaTopics
-from shopflow.streaming import versioned
-from shopflow.streaming.common import start, write_batch
+from shopflow.streaming.common import batch_folder, start, start_with_rocksdb, write_batch
 
-COUNT_STATE_SCHEMA = StructType([StructField("topic", StringType()),
-                                 StructField("product_id", StringType()),
-                                 StructField("count", LongType())])
+# Fixed for the life of a checkpoint, as the state of a product stays in its shard.
+COUNT_SHARDS = 256
 
 
-def valid_updates(messages: DataFrame) -> DataFrame:
+def valid_updates(messages: DataFrame, output_topics: dict[str, str] = OUTPUT_TOPICS) -> DataFrame:
     """Valid messages of the live counter, tagged with their output topic."""
-    ids = parsing.product_ids(messages)
-    return ids.select("seq", topic_for(F.col("topic"), OUTPUT_TOPICS).alias("topic"), "product_id")
+    ids = parsing.product_ids(messages.where(F.col("topic").isin(list(output_topics))))
+    return ids.select("seq", topic_for(F.col("topic"), output_topics).alias("topic"), "product_id")
 
 
 def running_counts(messages: DataFrame) -> DataFrame:
@@ -73,45 +74,68 @@ def published_counts(spark: SparkSession, out_root: str) -> DataFrame:
     return count_messages.counts_to_messages(latest).select("topic", "product_id", "count", "value")
 
 
+class _Numbering(StatefulProcessor):
+    """Continues the counts of the products of one shard through a micro-batch."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._counts = handle.getMapState("counts", "topic string, product_id string", "count long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values("seq")
+        products = batch.groupby(["topic", "product_id"], sort=False)
+        before = {}
+        for product, added in products.size().items():
+            so_far = self._counts.getValue(product)
+            before[product] = so_far[0] if so_far else 0
+            self._counts.updateValue(product, (before[product] + int(added),))
+        batch["count"] = products.cumcount() + 1 + [before[p] for p in zip(batch.topic, batch.product_id)]
+        yield batch[["seq", "topic", "product_id", "count"]]
+
+    def close(self) -> None:
+        pass
+
+
+def count_changelog(messages: DataFrame, output_topics: dict[str, str] = OUTPUT_TOPICS) -> DataFrame:
+    """One count update per valid message of a stream: 1, 2, 3, ... per topic and product.
+
+    The counts so far are kept in Spark's state store, so a restart goes on counting where
+    the last complete micro-batch ended.  Products are dealt into ``COUNT_SHARDS`` shards, each
+    numbered in one task; a micro-batch's messages of one product must fit it, which the limit
+    on what a micro-batch reads ensures.
+    """
+    shard = F.pmod(F.xxhash64("topic", "product_id"), F.lit(COUNT_SHARDS))
+    return (valid_updates(messages, output_topics).withColumn("shard", shard).groupBy("shard")
+            .transformWithStateInPandas(_Numbering(), "seq long, topic string, product_id string, count long",
+                                        "Append", "None"))
+
+
 def count_changelog_job(messages: DataFrame, out_root: str, checkpoint: str,
                         available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """One count update per valid message: 1, 2, 3, ... per topic and product in seq order.
-
-    Each micro-batch numbers its messages per key with a skew-safe bucketed
-    scan and adds the key's count so far, read from the previous version of
-    a keyed count table kept under ``<out_root>/state``.  Updates go to
-    ``<out_root>/changelog/batch_id=<n>``.  A restart continues the
-    numbering from the last committed version.
+                        processing_time: str | None = None,
+                        publish: KafkaTopics | None = None,
+                        output_topics: dict[str, str] = OUTPUT_TOPICS) -> StreamingQuery:
+    """Publish one keyed count per valid message, numbered in ``seq`` order.
+
+    Updates ``seq, topic, product_id, count, msg_key, value`` go to
+    ``<out_root>/changelog/batch_id=<n>``, each micro-batch once and all of it together.  ``messages``
+    must arrive in ``seq`` order from one micro-batch to the next; within one, any order
+    will do.  With ``publish`` the updates also go to Kafka (at least once).
     """
-    updates = valid_updates(messages)
-    state_root = f"{out_root}/state"
-    log_root = f"{out_root}/changelog"
-    old = versioned.OldVersions(state_root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        updates = count_messages.counts_to_messages(batch)
+        if publish is not None:
+            updates = updates.persist()
         try:
-            previous = versioned.read_previous(spark, state_root, batch_id, COUNT_STATE_SCHEMA)
-            numbered = running_aggregate(batch, "seq", "_n", how="count",
-                                         keys=["topic", "product_id"])
-            base = previous.withColumnRenamed("count", "_before")
-            changelog = (numbered.join(base, ["topic", "product_id"], "left")
-                         .select("seq", "topic", "product_id",
-                                 (F.coalesce("_before", F.lit(0)) + F.col("_n")).alias("count")))
-            write_batch(changelog, log_root, batch_id)
-            added = batch.groupBy("topic", "product_id").agg(F.count(F.lit(1)).alias("_added"))
-            changed = (added.join(base, ["topic", "product_id"], "left")
-                       .select("topic", "product_id",
-                               (F.coalesce("_before", F.lit(0)) + F.col("_added")).alias("count")))
-            versioned.write_version(changed, state_root, batch_id)
-            old.written(spark, batch_id)
+            if not publish_once(updates, batch_folder(f"{out_root}/changelog", batch_id)):
+                # published before a stop, but the counts of this micro-batch are not kept yet
+                updates.write.format("noop").mode("overwrite").save()
+            if publish is not None:
+                publish.write(updates)
         finally:
-            batch.unpersist()
+            updates.unpersist()
 
-    writer = updates.writeStream.outputMode("append").foreachBatch(apply)
-    return start(writer, checkpoint, available_now, processing_time)
+    writer = count_changelog(messages, output_topics).writeStream.outputMode("append").foreachBatch(emit)
+    return start_with_rocksdb(messages.sparkSession, writer, checkpoint, available_now, processing_time)
 
 
 def changelog_rows(spark: SparkSession, out_root: str) -> DataFrame:

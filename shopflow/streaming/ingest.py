@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopflow.constants import EVENT_ROUTES
 from shopflow.operators import parsing
-from shopflow.operators.ingest import (INGESTED_SCHEMA, MESSAGE_COLUMNS, csv_messages, csv_quarantine,
-                                       numbered_messages)
+from shopflow.operators.ingest import INGESTED_SCHEMA, MESSAGE_COLUMNS, numbered_messages
 from shopflow.schemas import EVENT_LINE_SCHEMA
-from shopflow.sources.event_files import read_event_csv
+from shopflow.sources.event_files import number_lines, plain_lines
+from shopflow.sources.published import publish_once
 from shopflow.sources.topics import KafkaTopics
-from shopflow.streaming.common import start, stream_source_path, write_batch
+from shopflow.streaming.common import batch_folder, start, stream_source_path, write_batch
 
 
 def event_line_stream(spark: SparkSession, path: str,
@@ -27,21 +30,26 @@ def event_line_stream(spark: SparkSession, path: str,
 def ingest_stream_job(lines: DataFrame, out_root: str, checkpoint: str,
                       available_now: bool = True,
                       processing_time: str | None = None,
-                      publish: KafkaTopics | None = None) -> StreamingQuery:
+                      publish: KafkaTopics | None = None,
+                      routes: dict[str, str] = EVENT_ROUTES,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Publish routed messages per topic and quarantine rejected lines, per micro-batch.
 
     Messages go to ``<out_root>/messages/batch_id=<n>/topic=<name>`` and
     rejected lines to ``<out_root>/quarantine/batch_id=<n>``; the
     checkpoint records which files are done.  With ``publish`` the messages
-    also go to their Kafka topics (at least once).  The messages folder is a
-    log that ``topic_stream`` reads; ``seq`` orders it and survives a replay.
+    also go to their Kafka topics (at least once).  ``routes`` gives the topic of
+    each event type that is published.  The messages folder is a log that
+    ``topic_stream`` reads while this job runs: ``seq`` orders it, and each micro-batch
+    appears there once and complete, whether or not it is replayed.  ``prepare`` turns a
+    micro-batch into event lines where ``lines`` are none yet.
     """
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = (prepare(batch) if prepare else batch).persist()
         try:
-            messages = numbered_messages(batch, batch_id).withColumn(
+            messages = numbered_messages(batch, batch_id, routes).withColumn(
                 "msg_key", F.lit(None).cast("string"))
-            write_batch(messages, f"{out_root}/messages", batch_id, ["topic"])
+            publish_once(messages, batch_folder(f"{out_root}/messages", batch_id), ["topic"])
             write_batch(parsing.rejected_event_lines(batch), f"{out_root}/quarantine", batch_id)
             if publish is not None:
                 publish.write(messages)
@@ -60,25 +68,7 @@ def csv_ingest_stream_job(spark: SparkSession, csv_dir: str, out_root: str, chec
                           available_now: bool = True, processing_time: str | None = None,
                           publish: KafkaTopics | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """The ingest job over a folder where raw CSV event files keep arriving.
-
-    Messages go to ``<out_root>/messages/batch_id=<n>/topic=<name>`` (and to
-    Kafka with ``publish``), lines that do not load to
-    ``<out_root>/quarantine/batch_id=<n>``.
-    """
-    events = read_event_csv(spark, csv_dir, streaming=True,
-                            max_files_per_trigger=max_files_per_trigger)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            messages = csv_messages(batch)
-            write_batch(messages, f"{out_root}/messages", batch_id, ["topic"])
-            write_batch(csv_quarantine(batch), f"{out_root}/quarantine", batch_id)
-            if publish is not None:
-                publish.write(messages)
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.outputMode("append").foreachBatch(emit)
-    return start(writer, checkpoint, available_now, processing_time)
+    """``ingest_stream_job`` over a folder where plain event files keep arriving."""
+    lines = plain_lines(spark, csv_dir, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    return ingest_stream_job(lines, out_root, checkpoint, available_now, processing_time, publish,
+                             prepare=number_lines)

@@ -7,32 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators import parsing
-from shopflow.streaming import versioned
 from shopflow.streaming.common import start
-from shopflow.streaming.counts import COUNT_STATE_SCHEMA
 
 
-def upsert_counts_job(records: DataFrame, table_root: str, checkpoint: str,
-                      available_now: bool = True,
+def upsert_counts_job(records: DataFrame, checkpoint: str, available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Merge each micro-batch of count messages into a keyed count table.
+    """Merge each micro-batch of count messages into the table that ``current_table`` reads.
 
     Keyed by (topic, product id), an update below the stored count is a
     replay and does not lower it, so merging is the maximum and replaying
-    a batch leaves the table unchanged.  Each batch stores the keys it has
-    seen as a version under ``table_root``.
+    a batch leaves the table unchanged.  The table is the state that Spark keeps under
+    ``checkpoint``: a micro-batch writes only the keys it changes.
     """
-    updates = parsing.parse_count_messages(records)
-    old = versioned.OldVersions(table_root)
+    largest = parsing.parse_count_messages(records).groupBy("topic", "product_id").agg(F.max("count"))
+    return start(largest.writeStream.outputMode("update").format("noop"), checkpoint,
+                 available_now, processing_time)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("topic", "product_id").agg(F.max("count").alias("count"))
-        versioned.write_version(best, table_root, batch_id)
-        old.written(batch.sparkSession, batch_id)
 
-    writer = updates.writeStream.outputMode("append").foreachBatch(merge)
-    return start(writer, checkpoint, available_now, processing_time)
-
-
-def current_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return versioned.read_latest(spark, table_root, COUNT_STATE_SCHEMA)
+def current_table(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Current count per topic and product, as of the last complete micro-batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.topic", "key.product_id", F.col("value.max").alias("count"))

@@ -43,7 +43,7 @@ def _norm_value(v):
 def normalise(df: pd.DataFrame) -> list[tuple]:
     rows = []
     for rec in df.astype(object).itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(None if (isinstance(x, float) and x != x) or x is pd.NaT
+        rows.append(tuple(_norm_value(None if (isinstance(x, float) and x != x) or x is pd.NaT or x is pd.NA
                                       else x) for x in rec))
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 

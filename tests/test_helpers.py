@@ -3,11 +3,10 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators.ranking import top_k, top_products
-from shopflow.streaming import versioned
+from shopflow.sources.published import publish_once
 from shopflow.streaming.common import stream_source_path
 from tests.conftest import tables_dir
 
@@ -37,28 +36,9 @@ def test_stream_source_path_globs_only_single_files(spark):
     assert stream_source_path(spark, f"{folder}/delivery-*") == f"{folder}/delivery-*"
 
 
-def test_versioned_table_reads_only_complete_versions(spark):
-    root = tempfile.mkdtemp(prefix="shopflow-versions-")
-    schema = "k string, n long"
-    versioned.write_version(spark.createDataFrame([("a", 1)], schema), root, 0)
-    versioned.write_version(spark.createDataFrame([("a", 2)], schema), root, 1)
-    os.makedirs(os.path.join(root, "version=2"))  # a version whose write never finished
-    assert versioned.latest_version(spark, root) == 1
-    assert versioned.read_latest(spark, root, spark.createDataFrame([], schema).schema).first()["n"] == 2
-    with pytest.raises(RuntimeError):
-        versioned.read_previous(spark, root, 5, spark.createDataFrame([], schema).schema)
-
-
-def test_versioned_table_stores_changes_and_drops_its_old_versions(spark, monkeypatch):
-    monkeypatch.setattr(versioned, "FULL_EVERY", 3)
-    root = tempfile.mkdtemp(prefix="shopflow-versions-")
-    schema = spark.createDataFrame([], "k string, n long").schema
-    old, expected = versioned.OldVersions(root), {}
-    for batch in range(11):
-        changed = {f"k{batch % 4}": batch, None: batch // 2}
-        versioned.write_version(spark.createDataFrame(list(changed.items()), schema), root, batch)
-        old.written(spark, batch)
-        expected |= changed
-        assert dict(map(tuple, versioned.read_latest(spark, root, schema).collect())) == expected
-    assert spark.read.parquet(versioned.version_path(root, 10)).count() == 2
-    assert sorted(int(v.split("=")[1]) for v in os.listdir(root)) == [6, 7, 8, 9, 10]
+def test_publishing_again_changes_nothing_and_readers_pass_over_unfinished_rows(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-publish-")
+    assert publish_once(spark.range(3), f"{root}/log/batch_id=0")
+    assert not publish_once(spark.range(9), f"{root}/log/batch_id=0")
+    spark.range(5).write.parquet(f"{root}/log/_unfinished/batch_id=1-stopped")
+    assert spark.read.parquet(f"{root}/log").count() == 3

@@ -21,6 +21,7 @@ CASES = [
     ("upsert_count_table", streams.UPSERT_COUNT_TABLE_SQL),
     ("leaderboard_job", streams.LEADERBOARD_JOB_SQL),
     ("stream_window_counts", streams.STREAM_WINDOW_COUNTS_SQL),
+    ("live_path_from_files", streams.LIVE_PATH_FROM_FILES_SQL),
     ("ingest_event_stream", event_files.INGEST_EVENT_FILES_SQL),
 ]
 

@@ -3,17 +3,20 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import parsing
 from shopflow.operators.routing import union_events
 from shopflow.operators.ingest import file_messages
-from shopflow.plans.event_files import ingest_csv_files
-from shopflow.sources.event_files import read_event_csv
+from shopflow.plans.event_files import INGEST_EVENT_FILES_SQL, ingest_csv_files
+from shopflow.sources.event_files import number_lines, plain_lines, read_event_csv
 from shopflow.sources.topics import FileTopics
 from shopflow.streaming.common import run_to_end
 from shopflow.streaming.ingest import csv_ingest_stream_job
+from shopflow.streaming.workers import ingest_worker
 from tests.conftest import tables_dir
+from tests.oracle import assert_same
 
 
 def test_csv_reader_matches_line_parser_on_clean_lines(spark):
@@ -96,3 +99,48 @@ def test_csv_ingest_stream(spark):
     lines = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "event_file_lines.parquet"))
     assert got.exceptAll(file_messages(lines).select("topic", "value")).count() == 0
     assert got.count() == file_messages(lines).count()
+
+
+def test_lines_are_numbered_across_the_pieces_of_a_file(spark):
+    folder = tempfile.mkdtemp(prefix="shopflow-pieces-")
+    texts = {"a b%20é+.csv": [f"line {n} " + "x" * (n % 90) for n in range(3000)], "b.csv": ["", "one\r", ""]}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            out.write("".join(f"{line}\n" for line in lines))
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        raw = plain_lines(spark, folder)
+        assert raw.select("piece").distinct().count() > 3
+        found = number_lines(raw).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r.file_name, r.line_no): r.line for r in found} == {
+        (name, n): line for name, lines in texts.items() for n, line in enumerate(lines, 1)}
+
+
+class _Unreachable(FileTopics):
+    """Topics of which one cannot be reached (made up for the test)."""
+
+    def publish_part(self, messages, topic, part):
+        if topic == "purchases":
+            raise ConnectionError(topic)
+        return super().publish_part(messages, topic, part)
+
+
+def test_a_worker_that_stopped_completes_its_share_and_leaves_others_alone(spark):
+    d = tables_dir("odd")
+    lines = spark.read.parquet(f"{d}/event_file_lines.parquet")
+    topics = FileTopics(os.path.join(tempfile.mkdtemp(prefix="shopflow-workers-"), "topics"))
+    ingest_worker(lines, topics, 2, 3)
+    with pytest.raises(ConnectionError):
+        ingest_worker(lines, _Unreachable(topics.root), 1, 3)
+    assert {r.shard for r in topics.read(spark, ["purchases"]).select("shard").distinct().collect()} == {2}
+    for worker in (1, 0, 2):
+        ingest_worker(lines, topics, worker, 3)
+    assert_same(topics.read(spark).select("file_name", "line_no", "topic", "value"), INGEST_EVENT_FILES_SQL, d)
+    with pytest.raises(ValueError):
+        ingest_worker(lines, topics, 3, 3)

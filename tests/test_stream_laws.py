@@ -62,8 +62,8 @@ def test_upsert_over_batches_with_restart(spark):
     _split(spark, f"{d}/count_records.parquet", landing, 3, "seq")
     for _ in range(2):
         stream = topics.topic_stream(spark, f"{landing}/delivery-*", topics=None, max_files_per_trigger=1)
-        run_to_end(upsert.upsert_counts_job(stream, f"{root}/table", f"{root}/cp"))
-    assert_same(upsert.current_table(spark, f"{root}/table"), streams.UPSERT_COUNT_TABLE_SQL, d)
+        run_to_end(upsert.upsert_counts_job(stream, f"{root}/cp"))
+    assert_same(upsert.current_table(spark, f"{root}/cp"), streams.UPSERT_COUNT_TABLE_SQL, d)
 
 
 def test_ingest_feeds_the_running_counts_through_the_file_transport(spark):
@@ -105,7 +105,7 @@ def test_replayed_batches_leave_outputs_unchanged(spark):
     def run_upsert():
         stream = topics.topic_stream(spark, f"{root}/counts-landing/delivery-*", topics=None,
                                      max_files_per_trigger=1)
-        return run_to_end(upsert.upsert_counts_job(stream, f"{root}/table", f"{root}/cp2"))
+        return run_to_end(upsert.upsert_counts_job(stream, f"{root}/cp2"))
 
     run_changelog()
     run_upsert()
@@ -116,7 +116,7 @@ def test_replayed_batches_leave_outputs_unchanged(spark):
     assert_same(stream_counts.changelog_rows(spark, f"{root}/log"), streams.COUNT_CHANGELOG_JOB_SQL, d)
     _forget_last_commit(f"{root}/cp2")
     run_upsert()
-    assert_same(upsert.current_table(spark, f"{root}/table"), streams.UPSERT_COUNT_TABLE_SQL, d)
+    assert_same(upsert.current_table(spark, f"{root}/cp2"), streams.UPSERT_COUNT_TABLE_SQL, d)
 
 
 def test_replayed_window_closing_batch_emits_the_same_lines(spark):
@@ -131,3 +131,29 @@ def test_replayed_window_closing_batch_emits_the_same_lines(spark):
     replayed = _forget_last_commit(f"{root}/cp")
     assert run().lastProgress["batchId"] == replayed
     assert_same(leaderboard.leaderboard_lines(spark, f"{root}/out"), streams.LEADERBOARD_JOB_SQL, d)
+
+
+def test_live_path_with_stops_and_replays_in_either_stage(spark):
+    d = tables_dir("odd")
+    root = tempfile.mkdtemp(prefix="shopflow-live-")
+    lines = spark.read.parquet(f"{d}/event_file_lines.parquet")
+    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+
+    def ingest_step():
+        stream = ingest.event_line_stream(spark, f"{root}/landing/delivery-*", max_files_per_trigger=1)
+        return run_to_end(ingest.ingest_stream_job(stream, root, f"{root}/cp1"))
+
+    def count_step():
+        stream = topics.topic_stream(spark, f"{root}/messages")
+        return run_to_end(stream_counts.count_changelog_job(stream, root, f"{root}/cp2"))
+
+    # files are delivered in the order of their names, so messages are numbered in it
+    for part, names in enumerate((files[:len(files) // 2], files[len(files) // 2:])):
+        lines.where(F.col("file_name").isin(names)).coalesce(1).write.parquet(f"{root}/landing/delivery-{part}")
+        ingest_step()
+        count_step()
+        _forget_last_commit(f"{root}/cp1")
+        ingest_step()  # publishes nothing new for the second stage to count
+        _forget_last_commit(f"{root}/cp2")
+        count_step()
+    assert_same(streams.published_updates(spark, root), streams.LIVE_PATH_FROM_FILES_SQL, d)
