@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,11 @@ from shopflow.llm.common import in_parts, read_corpus, saved
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-# Encoded parts of texts that one Python worker remembers, of each of two kinds.
+# Encoded parts of texts that one Python worker remembers.
 MEMO_PARTS = 400_000
 MEMO_CHARS = 64
-# No token spans these places: before a space that a visible character follows ...
-SPACE = re.compile(r" (?=\S)")
-# ... and, within what lies between such spaces, before punctuation and around a single line break.
-WORD_END = re.compile(r"(?<=[^\W_])(?=[^\w\s'])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+# No token spans the place before a space that a visible character follows.
+SPACE = re.compile(r"(?= \S)")
 SPECIAL = re.compile(r"<\|[^\s|]*\|>")
 
 PLAN_SCHEMA = ("length int, first_rank long, last_rank long, uses int, "
@@ -43,26 +42,43 @@ PLAN_SCHEMA = ("length int, first_rank long, last_rank long, uses int, "
 class MemoEncoder:
     """Encodes texts to bytes of 32-bit ids, remembering the parts that recur.
 
-    Byte-level BPE encodes words one by one, so their ids can be reused.  Texts that
-    hold strings like special tokens are encoded in one piece.
+    Byte-level BPE encodes words one by one, so their ids can be reused, and the new words of
+    many texts are encoded in one call.  Texts that hold strings like special tokens are
+    encoded in one piece.
     """
 
     def __init__(self, tokenizer: str) -> None:
+        # each task has one core
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._word = lru_cache(MEMO_PARTS)(self._encode_whole)
-        self._chunk = lru_cache(MEMO_PARTS)(
-            lambda chunk: b"".join(map(self._word, WORD_END.split(chunk))))
+        self._known: dict[str, bytes] = {}
 
-    def _encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
+        found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(parts)), side="right")
+        start = 0
+        for end in ends.tolist():
+            yield ids[start:end]
+            start = end
 
-    def encode(self, text: str) -> bytes:
-        if SPECIAL.search(text):
-            return self._encode_whole(text)
-        first, *rest = SPACE.split(text)
-        return b"".join([self._chunk(c) if len(c) <= MEMO_CHARS else self._encode_whole(c)
-                         for c in (first, *map(" ".__add__, rest))])
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit numbers."""
+        if len(self._known) > MEMO_PARTS:
+            self._known.clear()
+        special = {n: self._encode_whole(text) for n, text in enumerate(texts) if SPECIAL.search(text)}
+        split = [[] if n in special else SPACE.split(text) for n, text in enumerate(texts)]
+        new = list(set(chain.from_iterable(split)).difference(self._known))
+        self._known.update(zip(new, self._encode_parts(new)))
+        encoded = [special[n] if n in special else b"".join(map(self._known.__getitem__, parts))
+                   for n, parts in enumerate(split)]
+        for part in new:
+            if len(part) > MEMO_CHARS:  # too long to recur
+                del self._known[part]
+        return encoded
 
 
 @lru_cache(1)
@@ -92,8 +108,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
         task = TaskContext.get().partitionId()
         for part in in_parts(batches):
             rows, ids = [], []
-            for doc, text in enumerate(part.column("text")):
-                encoded = encoder.encode(text.as_py() or "") + end
+            texts = [text.as_py() or "" for text in part.column("text")]
+            for doc, encoded in enumerate(encoder.encode(texts)):
+                encoded += end
                 total = len(encoded) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 if bounds[-1] != total:

@@ -203,9 +203,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     groups = near_duplicates(docs.where("doc_id is not null"), shingle_words, max_bits)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    numbered = docs.join(kept, "doc_id", "left_semi").withColumn(
-        "_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return numbered.where("_copy = 1").select(*docs.columns).unionByName(
+    # the rows are packed, so that no column of theirs can be mistaken for the number of the copy
+    packed = docs.join(kept, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    copy = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text"))
+    return packed.withColumn("copy", copy).where("copy = 1").select("row.*").unionByName(
         docs.where("doc_id is null"))
 
 

@@ -87,7 +87,7 @@ def encoders():
 def test_remembered_parts_encode_as_whole_texts(encoders, parts):
     memo, tokenizer = encoders
     text = "".join(parts)
-    ids = np.frombuffer(memo.encode(text), "<u4").tolist()
+    ids = np.frombuffer(memo.encode([text])[0], "<u4").tolist()
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
