@@ -15,6 +15,9 @@ import numpy as np
 WEIGHTS = np.cumprod(np.full(32, 0x9E3779B97F4A7C15, np.uint64))
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
+# Words whose letters are looked up in one go.
+SCORED_WORDS = 1 << 14
+
 
 def codepoints(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -73,8 +76,10 @@ class LetterModel:
 
     def __call__(self, words: list[str], edge: str) -> np.ndarray:
         """Sums over the letters of each word and the ``edge`` behind it; an edge also precedes it."""
-        if not words:
-            return np.zeros(0)
+        return np.concatenate([np.zeros(0), *(self._scores(words[at:at + SCORED_WORDS], edge)
+                                              for at in range(0, len(words), SCORED_WORDS))])
+
+    def _scores(self, words: list[str], edge: str) -> np.ndarray:
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
         starts = np.cumsum(lengths) - lengths
         letters = codepoints(edge + (edge + edge).join(words) + edge) + np.uint64(1)

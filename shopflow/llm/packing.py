@@ -29,7 +29,7 @@ from shopflow.llm.common import in_parts, read_corpus, saved
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Encoded parts of texts that one Python worker remembers.
-MEMO_PARTS = 400_000
+MEMO_PARTS = 250_000
 MEMO_CHARS = 64
 # No token spans the place before a space that a visible character follows.
 SPACE = re.compile(r"(?= \S)")
@@ -53,6 +53,9 @@ class MemoEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._known: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self._known.clear()
+
     def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
         found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4").tobytes()
@@ -68,7 +71,7 @@ class MemoEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         if len(self._known) > MEMO_PARTS:
-            self._known.clear()
+            self.forget()
         special = {n: self._encode_whole(text) for n, text in enumerate(texts) if SPECIAL.search(text)}
         split = [[] if n in special else SPACE.split(text) for n, text in enumerate(texts)]
         new = list(set(chain.from_iterable(split)).difference(self._known))
@@ -132,6 +135,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
             if keep_ids:
                 columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(columns)
+        encoder.forget()  # the worker may go on with quite different tasks
 
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
