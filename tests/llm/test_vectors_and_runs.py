@@ -1,7 +1,6 @@
 """Vector codes, nearest vectors and periodic runs against brute force, on small made-up rows."""
 
 import hashlib
-import random
 from collections import defaultdict
 
 import numpy as np
