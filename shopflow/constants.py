@@ -3,6 +3,7 @@
 # Event types that are routed, and the topic each goes to.
 VIEW = "view"
 CART = "cart"
+REMOVE_FROM_CART = "remove_from_cart"
 PURCHASE = "purchase"
 VIEWS_TOPIC = "views"
 PURCHASES_TOPIC = "purchases"

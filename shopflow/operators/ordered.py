@@ -75,6 +75,28 @@ def order_range(df: DataFrame, order_col: str) -> tuple[int, int, int] | None:
     return int(stats["lo"]), int(stats["hi"]), int(stats["n"])
 
 
+def nth_smallest(df: DataFrame, col: str, n: int, ranges: int = 10_000) -> int | None:
+    """The ``n``-th smallest value (from 0) of an integer column, or None if it has no more than ``n``.
+
+    Each pass counts the rows of at most ``ranges`` ranges of values and goes on within one
+    of them, so no task and no result holds the values themselves.
+    """
+    bounds = order_range(df, col)
+    if bounds is None or n >= bounds[2]:
+        return None
+    lo, hi, _ = bounds
+    while lo < hi:
+        width = -(-(hi - lo + 1) // ranges)
+        inside = df.where(F.col(col).between(lo, hi)).groupBy(
+            F.expr(f"({col} - {lo}) div {width}").alias("part")).count().orderBy("part").collect()
+        for part, rows in inside:
+            if n < rows:
+                break
+            n -= rows
+        lo, hi = lo + part * width, min(hi, lo + (part + 1) * width - 1)
+    return lo
+
+
 def _bucket_plan(df: DataFrame, order_col: str, buckets: int | None, rows_per_bucket: int,
                  bounds: tuple[int, int, int] | None) -> tuple[int, int, int] | None:
     if bounds is None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow import tables
 from shopflow.constants import PURCHASE, VIEW
-from shopflow.operators import catalogue, counts, ranking, reach, related, visits, windows
+from shopflow.operators import catalogue, counts, journeys, ranking, reach, related, visits, windows
 from shopflow.session import run_folder
 
 
@@ -137,3 +137,41 @@ WHERE event_type IN ('view', 'purchase') AND event_time IS NOT NULL AND product_
   AND user_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in a cart for over an hour, for reminders, and what became of them later."""
+    return journeys.abandoned_carts(tables.read_table(spark, tables_dir, tables.SHOP_EVENTS))
+
+
+ABANDONED_CARTS_SQL = """
+WITH e AS (
+  SELECT min(seq) AS seq, * EXCLUDE (seq) FROM shop_events
+  WHERE event_type IN ('cart', 'remove_from_cart', 'purchase')
+    AND event_time IS NOT NULL AND user_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY ALL),
+n AS (
+  SELECT *, lead(event_type) OVER w AS next_type, lead(event_time) OVER w AS next_at
+  FROM e WINDOW w AS (PARTITION BY user_id, product_id ORDER BY event_time, seq))
+SELECT seq, user_id, product_id, event_time AS carted_at, price, next_type, next_at
+FROM n WHERE event_type = 'cart'
+  AND coalesce(next_at, (SELECT max(event_time) FROM e)) > event_time + INTERVAL 60 MINUTE
+"""
+
+
+def purchase_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase traced back to the buyer's views of the product."""
+    return journeys.attributed_purchases(tables.read_table(spark, tables_dir, tables.SHOP_EVENTS))
+
+
+PURCHASE_ATTRIBUTION_SQL = """
+WITH e AS (
+  SELECT min(seq) AS seq, * EXCLUDE (seq) FROM shop_events
+  WHERE event_type IN ('view', 'purchase') AND event_time IS NOT NULL GROUP BY ALL)
+SELECT p.seq, p.user_id, p.product_id, p.event_time AS purchase_time, count(v.seq) AS views_before,
+       min(v.event_time) AS first_view_time, max(v.event_time) AS last_view_time,
+       arg_max(v.seq, (v.event_time, v.seq)) AS last_view_seq
+FROM e p LEFT JOIN e v ON v.event_type = 'view' AND v.user_id = p.user_id
+  AND v.product_id = p.product_id AND v.event_time <= p.event_time
+WHERE p.event_type = 'purchase' GROUP BY ALL
+"""

@@ -9,14 +9,14 @@ checkpoints go to a new folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow import tables
+from shopflow.operators.ordered import nth_smallest
 from shopflow.plans import event_files, shop_events, topic_messages
 from shopflow.schemas import MESSAGE_SCHEMA, SHOP_EVENT_SCHEMA
 from shopflow.session import run_folder
 from shopflow.streaming import counts as stream_counts
-from shopflow.streaming import ingest, leaderboard, topics, upsert
+from shopflow.streaming import archive, dashboard, ingest, leaderboard, topics, upsert
 from shopflow.streaming.common import run_to_end, stream_source_path
 
 
@@ -24,9 +24,10 @@ def _log(tables_dir: str) -> str:
     return tables.table_path(tables_dir, tables.TOPIC_RECORDS)
 
 
-def median_seq(spark: SparkSession, path: str) -> float:
-    """The median arrival number of a stored message log."""
-    return float(spark.read.parquet(path).agg(F.median("seq")).first()[0])
+def median_seq(spark: SparkSession, path: str) -> int:
+    """The arrival number up to which a stored message log has half its messages (0 if it is empty)."""
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select("seq")
+    return nth_smallest(log, "seq", max(0, log.count() - 1) // 2) or 0
 
 
 def replay_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +125,23 @@ def published_updates(spark: SparkSession, out: str) -> DataFrame:
     return updates.join(places, "seq").select("file_name", "line_no", "topic", "product_id", "count", "value")
 
 
+def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topics' whole history as a table of typed events by UTC day, each event once."""
+    out = run_folder(spark, "event-archive")
+    stream = topics.topic_stream(spark, _log(tables_dir), topics=None)
+    run_to_end(archive.archive_job(stream, out, f"{out}/checkpoint"))
+    return archive.archived_events(spark, out)
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors, views, purchases and revenue of the last five minutes, for every minute."""
+    out = run_folder(spark, "live-dashboard")
+    events = (spark.readStream.schema(SHOP_EVENT_SCHEMA)
+              .parquet(stream_source_path(spark, tables.table_path(tables_dir, tables.SHOP_EVENTS))))
+    run_to_end(dashboard.dashboard_job(events, f"{out}/windows", f"{out}/checkpoint"))
+    return spark.read.schema(dashboard.SCHEMA).parquet(f"{out}/windows")
+
+
 # DuckDB statements of the final results.
 
 REPLAY_TOPICS_SQL = """
@@ -198,3 +216,36 @@ STREAM_WINDOW_COUNTS_SQL = _closed(
     shop_events.WINDOW_COUNTS_SQL,
     """SELECT max(event_time) FROM shop_events WHERE event_time IS NOT NULL
        AND product_id IS NOT NULL AND event_type IN ('view', 'purchase')""")
+
+EVENT_ARCHIVE_SQL = r"""
+WITH d AS (
+  SELECT seq, string_split(CASE WHEN regexp_full_match(value,
+                  '"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"')
+              THEN coalesce(json_extract_string(value::JSON, '$'), value) ELSE value END, ',') AS f
+  FROM topic_records WHERE value IS NOT NULL),
+g AS (
+  SELECT seq, list_transform(f, lambda x: nullif(
+                regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '')) AS g
+  FROM d WHERE len(f) = 9),
+t AS (
+  SELECT seq, g, timezone('UTC', try_strptime(g[1], '%Y-%m-%d %H:%M:%S UTC')) AS event_time
+  FROM g WHERE regexp_full_match(g[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC')
+    AND (g[7] IS NULL OR regexp_full_match(g[7], '[+-]?[0-9]{1,10}(\.[0-9]{1,2})?')))
+SELECT min(seq) AS seq, CAST(timezone('UTC', event_time) AS DATE) AS day, event_time,
+       g[2] AS event_type, g[3] AS product_id, g[4] AS category_id, g[5] AS category_code,
+       g[6] AS brand, CAST(g[7] AS DECIMAL(12, 2)) AS price, g[8] AS user_id, g[9] AS user_session
+FROM t WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+LIVE_DASHBOARD_SQL = """
+WITH e AS (SELECT DISTINCT * EXCLUDE (seq) FROM shop_events WHERE event_time IS NOT NULL),
+w AS (
+  SELECT *, to_timestamp(floor(epoch(event_time) / 60) * 60 - 60 * unnest(range(5))) AS window_start FROM e)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       count(DISTINCT user_id) AS visitors,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(22, 2)) AS revenue
+FROM w GROUP BY window_start
+HAVING window_end <= (SELECT max(event_time) FROM e) - INTERVAL 30 SECOND
+"""

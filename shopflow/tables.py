@@ -2,8 +2,8 @@
 
 Every table is one Parquet dataset named ``<table>.parquet`` inside a
 tables folder that callers pass in.  Tables are read with their declared
-schema, so a file whose columns drifted fails at the scan instead of being
-silently reinterpreted; the column pruning and filter push-down of the
+schema.  A table that lacks a declared column is refused, as Spark would
+read nulls for it; the column pruning and filter push-down of the
 Parquet scan apply to every job built on them.
 """
 
@@ -39,5 +39,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(tables_dir, name))
+    """Table ``name``; raises ``ValueError`` if a declared column is not stored."""
+    path = table_path(tables_dir, name)
+    stored = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return stored
+    missing = [c for c in SCHEMAS[name].names if c not in stored.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

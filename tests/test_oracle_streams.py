@@ -22,6 +22,8 @@ CASES = [
     ("leaderboard_job", streams.LEADERBOARD_JOB_SQL),
     ("stream_window_counts", streams.STREAM_WINDOW_COUNTS_SQL),
     ("live_path_from_files", streams.LIVE_PATH_FROM_FILES_SQL),
+    ("event_archive", streams.EVENT_ARCHIVE_SQL),
+    ("live_dashboard", streams.LIVE_DASHBOARD_SQL),
     ("ingest_event_stream", event_files.INGEST_EVENT_FILES_SQL),
 ]
 
