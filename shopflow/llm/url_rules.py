@@ -1,7 +1,9 @@
 """URL filter: given rules first, then association rules mined from what they decide.
 
-URLs that a given rule decides are the labelled examples.  FP-growth finds the
-combinations of URL tokens that go with a verdict; those that hold often enough decide
+URLs that a given rule decides are the labelled examples.  Tokens that occur in exactly the
+same examples, such as the steps of a long shared path, say the same and are first merged into
+one item, or else every choice of them would be a rule of its own.  FP-growth finds the
+combinations of items that go with a verdict; those that hold often enough decide
 the URLs that no given rule fits.  Both kinds of rules are found by an index: a URL only
 meets the rules that share a host suffix or a token with it.
 """
@@ -59,32 +61,56 @@ def given_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return met.groupBy("url").agg(best).select("url", "best.rule", "best.verdict")
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
+def token_items(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """``token`` and its ``item`` for each token that enough of the labelled URLs have.
+
+    Tokens of exactly the same URLs share an item, named after the first of them.  There are at
+    most ``1 / min_support`` times as many rows as a URL has tokens on average.
+    """
+    needed = min_support * labelled.count()
+    mark = [F.bit_xor(F.xxhash64("url", F.lit(n))).alias(f"urls{n}") for n in range(2)]
+    seen = labelled.select("url", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), *mark).where(F.col("n") >= needed)
+    same = seen.groupBy("n", "urls0", "urls1").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return same.select(F.explode("tokens").alias("token"), "item")
+
+
+def with_items(urls: DataFrame, items: DataFrame) -> DataFrame:
+    """``url`` and the set of its ``items``, for the URLs that have any."""
+    return urls.select("url", F.explode("tokens").alias("token")).join(
+        broadcast_if_small(items, BROADCAST_ROWS), "token").groupBy("url").agg(F.collect_set("item").alias("items"))
+
+
+def mine_rules(labelled: DataFrame, items: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations that go with a verdict: ``tokens``, ``verdict``, ``confidence``, ``support``.
+    """Item combinations that go with a verdict: ``items``, ``verdict``, ``confidence``, ``support``.
 
-    ``labelled`` has ``tokens`` and ``verdict``.  A combination is dropped if a part of it
-    already predicts the same verdict as surely.
+    ``labelled`` has distinct ``url`` with ``tokens`` and ``verdict``.  A combination is dropped if a
+    part of it already predicts the same verdict as surely.
     """
-    baskets = labelled.select(F.concat("tokens", F.array("verdict")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    baskets = labelled.join(with_items(labelled, items), "url", "left").select(
+        F.concat(F.coalesce("items", F.array().cast("array<string>")), F.array("verdict")).alias("basket"))
+    model = FPGrowth(itemsCol="basket", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     found = saved(model.associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK)).select(
-        F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"),
+        F.array_sort("antecedent").alias("items"), F.col("consequent")[0].alias("verdict"),
         "confidence", "support"), "url-rules")
-    shorter = found.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("sure"))
+    shorter = found.select(F.col("items").alias("part"), "verdict", F.col("confidence").alias("sure"))
     one_less = found.select("*", F.explode(F.transform(
-        "tokens", lambda t: F.array_remove("tokens", t))).alias("part"))
+        "items", lambda t: F.array_remove("items", t))).alias("part"))
     spare = one_less.join(shorter, ["verdict", "part"]).where("sure >= confidence").select(
-        "tokens", "verdict").distinct()
-    return found.join(spare, ["tokens", "verdict"], "left_anti")
+        "items", "verdict").distinct()
+    return found.join(spare, ["items", "verdict"], "left_anti")
 
 
-def mined_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url`` and ``verdict`` of the surest mined rule whose tokens a URL has, if any."""
-    indexed = rules.select(F.array_join("tokens", " ").alias("mined"), F.size("tokens").alias("needed"),
-                           "verdict", "confidence", "support", F.explode("tokens").alias("token"))
-    met = urls.select("url", F.explode("tokens").alias("token")).join(
-        broadcast_if_small(saved(indexed, "url-rule-index"), BROADCAST_ROWS), "token")
+def mined_verdicts(urls: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
+    """``url`` and ``verdict`` of the surest mined rule whose items a URL has, if any.
+
+    A URL has an item if it has any of the item's tokens.
+    """
+    indexed = rules.select(F.array_join("items", " ").alias("mined"), F.size("items").alias("needed"),
+                           "verdict", "confidence", "support", F.explode("items").alias("item"))
+    met = with_items(urls, items).select("url", F.explode("items").alias("item")).join(
+        broadcast_if_small(saved(indexed, "url-rule-index"), BROADCAST_ROWS), "item")
     whole = met.groupBy("url", "mined", "needed", "verdict", "confidence", "support").count().where(
         "count = needed")
     best = F.max(F.struct("confidence", "support", "mined", "verdict")).alias("best")
@@ -102,8 +128,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                                                  path(F.col("url")).alias("path"))
     urls = saved(urls.withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "urls")
     given = saved(given_verdicts(urls, rules), "given-verdicts")
-    mined = mined_verdicts(urls.join(given, "url", "left_anti"),
-                           mine_rules(urls.join(given, "url").select("tokens", "verdict")))
+    labelled = urls.join(given, "url").select("url", "tokens", "verdict")
+    items = saved(token_items(labelled), "url-items")
+    mined = mined_verdicts(urls.join(given, "url", "left_anti"), mine_rules(labelled, items), items)
     judged = urls.join(given, "url", "left").join(mined, "url", "left").select(
         "url", "host", "path", "rule",
         F.coalesce("verdict", "mined_verdict", F.lit(ALLOW)).alias("verdict"))
