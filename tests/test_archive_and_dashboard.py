@@ -71,6 +71,23 @@ def test_dashboard_counts_late_and_repeated_events_in_open_windows_over_a_restar
     assert len(rows) == 8
 
 
+def test_dashboard_remembers_an_event_once_for_all_its_windows(spark):
+    root = tempfile.mkdtemp(prefix="shopflow-dashboard-")
+    rows = [_event(n, "10:00:10", user=f"u{n}") for n in range(200)]
+    spark.createDataFrame(rows, SHOP_EVENT_SCHEMA).coalesce(1).write.parquet(f"{root}/in")
+    query = run_to_end(dashboard.dashboard_job(
+        spark.readStream.schema(SHOP_EVENT_SCHEMA).parquet(f"{root}/in"), f"{root}/out", f"{root}/checkpoint"))
+    kept = [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
+    assert 200 <= max(kept) < 400
+
+
+def test_dashboard_tells_nulls_empty_texts_and_neighbouring_fields_apart(spark):
+    fields = [(None, None), ("", None), (None, ""), ("ab", "c"), ("a", "bc"), ("a", "bc"), ("-", None)]
+    rows = [(n, *_event(n, "10:00:10")[1:4], *pair, None, None, "u", None) for n, pair in enumerate(fields)]
+    found = dashboard.recent_activity(spark.createDataFrame(rows, SHOP_EVENT_SCHEMA)).collect()
+    assert [(r.visitors, r.views) for r in found] == [(1, 6)] * 5
+
+
 def test_carts_and_views_at_the_same_moment(spark):
     events = spark.createDataFrame([
         _event(1, "10:00:00", "cart"), _event(2, "10:00:00", "remove_from_cart"),  # removed at once
