@@ -12,7 +12,8 @@ that depends on the window's words alone; copies of a window name the same one.
    only ones that can recur; their hashes are counted over all shards.
 3. Hashes that recur go back to their shards, where the covered words are cut.
 
-Words are matched by 64-bit hashes.  In an automaton each word is one letter.
+Words are matched by 64-bit hashes.  A phrase has one letter for each word.  For an automaton
+each letter is spelled with three digits, as it searches all branches of a node in turn.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ from shopflow.llm.common import in_parts, read_corpus, shard_count
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 6
-# Letters for automata: code points from FIRST_LETTER on, below the surrogates.
+# Letters of phrases: code points from FIRST_LETTER on, below the surrogates.
 FIRST_LETTER, LETTERS = 0x100, 55_000
+# For automata: DIGITS numbers below DIGIT_BASE make up every letter.
+DIGITS, DIGIT_BASE = 3, 40
 # An odd number and its inverse modulo 2**64, for hashes that slide along a text.
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
@@ -81,6 +84,16 @@ def _letters(hashes: np.ndarray) -> str:
     return letters.astype("<u4").tobytes().decode("utf-32-le")
 
 
+def spelled(letters: str) -> str:
+    """``DIGITS`` characters for each letter; the first one occurs in no other place."""
+    rest = np.frombuffer(letters.encode("utf-32-le"), "<u4") - FIRST_LETTER
+    digits = np.empty((len(rest), DIGITS), np.uint8)
+    for place in range(DIGITS):
+        rest, digits[:, place] = np.divmod(rest, DIGIT_BASE)
+    digits[:, 0] += DIGIT_BASE
+    return digits.tobytes().decode("latin-1")
+
+
 def _counted(shards: list[int], found: list[list[str]]) -> pa.RecordBatch:
     """Rows of key, shard and count for the keys found in each document."""
     counts: Counter = Counter()
@@ -127,8 +140,8 @@ def _in_shards(batches: Iterator[pa.RecordBatch], prepare: Callable) -> Iterator
                 keys.append(part.column("key"))
 
 
-def _words(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
-    for text in batch.column("text").cast(pa.binary()):
+def _words(texts: pa.Array) -> Iterator[list[bytes]]:
+    for text in texts.cast(pa.binary()):
         yield (text.as_py() or b"").split()
 
 
@@ -152,7 +165,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         phrase_hash = SlidingHash(phrase)
         for batch in in_parts(batches):
             found = []
-            for words in _words(batch):
+            for words in _words(batch.column("text")):
                 if len(words) < window:
                     found.append([])
                     continue
@@ -166,8 +179,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     def automaton(keys: list[pa.Array]) -> ahocorasick.Automaton | None:
         machine = ahocorasick.Automaton()
-        for key in pa.chunked_array(keys, pa.string()).to_pylist():
-            machine.add_word(key, 1)
+        for chunk in keys:
+            digits = spelled("".join(chunk.to_pylist()))
+            for start in range(0, len(digits), phrase * DIGITS):
+                machine.add_word(digits[start:start + phrase * DIGITS], 1)
         machine.make_automaton()
         return machine if len(machine) else None
 
@@ -175,11 +190,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         phrase_hash, window_hash = SlidingHash(phrase), SlidingHash(window)
         for batch, machine in _in_shards(batches, automaton):
             found = [np.empty(0, np.uint64)]
-            for words in _words(batch):
+            for words in _words(batch.column("text")):
                 if machine is None or len(words) < window:
                     continue
                 hashes = word_hashes(words)
-                ends = [end for end, _ in machine.iter(_letters(hashes))]
+                ends = [end // DIGITS for end, _ in machine.iter(spelled(_letters(hashes)))]
                 if not ends:
                     continue
                 order = phrase_hash(hashes)
@@ -201,7 +216,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         window_hash = SlidingHash(window)
         for batch, repeated in _in_shards(batches, as_sorted):
             total, removed, kept = [], [], []
-            for words in _words(batch):
+            for words in _words(batch.column("doc").field("text")):
                 total.append(len(words))
                 removed.append(0)
                 if len(repeated) and len(words) >= window:
@@ -228,7 +243,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         hash_candidates, counted.format("long"))
     result = StructType([rows.schema["doc"], StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept", StringType())])
-    return _with_keys(rows, _recurring(candidates), shards).mapInArrow(cut, result)
+    # the whole documents hold their texts already
+    whole = rows.withColumn("text", F.lit(None).cast("string"))
+    return _with_keys(whole, _recurring(candidates), shards).mapInArrow(cut, result)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -220,6 +220,15 @@ def test_scores_count_exactly_and_beat_word_frequencies_on_held_out_texts(docs):
     assert np.isfinite(got.score).all()
 
 
+def test_letters_are_spelled_apart_with_few_branches():
+    letters = "".join(chr(repeats.FIRST_LETTER + n) for n in range(repeats.LETTERS))
+    digits = repeats.spelled(letters)
+    words = {digits[n:n + repeats.DIGITS] for n in range(0, len(digits), repeats.DIGITS)}
+    first = {w[0] for w in words}
+    assert len(words) == repeats.LETTERS and len(set(digits)) <= 80
+    assert not first & {c for w in words for c in w[1:]}
+
+
 def test_damage_is_located_in_archives(spark):
     pages = spark.createDataFrame([(n, f"http://a/{n}", None if n == 3 else "x" * 999 * (n % 5)) for n in range(300)],
                                   "page_id long, url string, html string")
