@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -220,6 +221,33 @@ def test_scores_count_exactly_and_beat_word_frequencies_on_held_out_texts(docs):
     assert np.isfinite(got.score).all()
 
 
+def test_scores_know_which_word_follows_another(spark):
+    line = [f"w{n}" for n in range(12)]
+    held = [n for n in range(400) if zlib.crc32(str(n).encode()) % 10 == 0][:2]
+    texts = {n: " ".join(line[n % 12:] + line[:n % 12]) for n in range(200)}
+    texts |= {held[0]: " ".join(line), held[1]: " ".join(line[::2] + line[1::2])}
+    got = _rows(language_model.score_documents(spark.createDataFrame(
+        list(texts.items()), "doc_id long, text string")), "doc_id", "base_score", "score")
+    (base, ordered), (other_base, mixed) = (got[n] for n in held)
+    assert base == pytest.approx(other_base)
+    assert ordered > base + 5 and ordered > mixed + 5
+
+
+def test_probabilities_of_the_next_word_add_up_to_one(spark):
+    rows = [(n, _text(n, 30) + " unseen" * (n > 17), n > 17) for n in range(20)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    words, gains = (df.toPandas() for df in language_model.word_model(
+        language_model.word_counts(texts).cache(), language_model.pair_counts(texts).cache()))
+    gain = dict(zip(gains.pair, gains.gain))
+    alone = words.score - words.left.where(words.n > 0, 0)
+    hashes = np.array([xxhash.xxh64_intdigest(bytes(w), 42) for w in words.word], np.uint64)
+    assert (words.n == 0).sum() == 1 and len(gain) > len(words)
+    for before, left in zip(hashes, words.left):
+        pairs = language_model.pair_hashes(np.full(len(hashes), before), hashes).view(np.int64)
+        after = alone + left + [gain.get(p, 0) for p in pairs.tolist()]
+        assert (10 ** after).sum() == pytest.approx(1)
+
+
 def test_letters_are_spelled_apart_with_few_branches():
     letters = "".join(chr(repeats.FIRST_LETTER + n) for n in range(repeats.LETTERS))
     digits = repeats.spelled(letters)
