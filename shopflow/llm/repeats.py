@@ -44,7 +44,7 @@ LAST = np.uint64((1 << 64) - 1)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -79,6 +79,27 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+class KnownHashes:
+    """Tells which hashes are among ``keys``: those that share their first bits with none are not searched."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._keys = np.sort(keys)
+        # 8 to 16 places for each key
+        self._shift = np.uint64(64 - max(len(keys).bit_length() + 3, 4))
+        self._taken = np.zeros(1 << 64 - int(self._shift), bool)
+        self._taken[keys >> self._shift] = True
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where ``hashes`` has a key, in ascending order."""
+        likely = np.flatnonzero(self._taken[hashes >> self._shift])
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
+        return likely[self._keys[at] == wanted]
+
+
 def _letters(hashes: np.ndarray) -> str:
     letters = hashes % np.uint64(LETTERS) + np.uint64(FIRST_LETTER)
     return letters.astype("<u4").tobytes().decode("utf-32-le")
@@ -171,7 +192,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                     continue
                 hashes = word_hashes(words)
                 order = phrase_hash(hashes)
-                named = np.pad(sliding(np.minimum, order, phrases), phrases - 1)
+                named = np.zeros(len(order) + phrases - 1, np.uint64)
+                named[phrases - 1:len(order)] = sliding(np.minimum, order, phrases)
                 letters = _letters(hashes)
                 places = np.flatnonzero(sliding(np.maximum, named, phrases) == order)
                 found.append([letters[i:i + phrase] for i in places.tolist()])
@@ -209,20 +231,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 [pa.array(keys), pa.array(np.repeat(batch.column("shard").to_numpy()[:1], len(keys))),
                  pa.array(counts)], ["key", "shard", "n"])
 
-    def as_sorted(keys: list[pa.Array]) -> np.ndarray:
-        return np.sort(pa.chunked_array(keys, pa.int64()).to_numpy())
+    def known_hashes(keys: list[pa.Array]) -> KnownHashes:
+        return KnownHashes(pa.chunked_array(keys, pa.int64()).to_numpy().view(np.uint64))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window_hash = SlidingHash(window)
-        for batch, repeated in _in_shards(batches, as_sorted):
+        for batch, repeated in _in_shards(batches, known_hashes):
             total, removed, kept = [], [], []
             for words in _words(batch.column("doc").field("text")):
                 total.append(len(words))
                 removed.append(0)
                 if len(repeated) and len(words) >= window:
-                    hashes = window_hash(word_hashes(words)).view(np.int64)
-                    at = np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)
-                    starts = np.flatnonzero(repeated[at] == hashes)
+                    starts = repeated.places(window_hash(word_hashes(words)))
                     change = np.zeros(len(words) + 1, np.int64)
                     change[starts] += 1
                     change[starts + window] -= 1

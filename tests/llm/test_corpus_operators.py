@@ -248,6 +248,15 @@ def test_probabilities_of_the_next_word_add_up_to_one(spark):
         assert (10 ** after).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("count", [1, 7, 8, 5000])
+def test_known_hashes_are_found_wherever_they_are(count):
+    pick = np.random.default_rng(count)
+    keys, others = (pick.integers(0, 2**64 - 1, count, np.uint64) for _ in range(2))
+    mixed = pick.permutation(np.r_[keys, keys, others, keys ^ np.uint64(1), np.uint64(0), repeats.LAST])
+    found = repeats.KnownHashes(keys).places(mixed)
+    assert found.tolist() == np.flatnonzero(np.isin(mixed, keys)).tolist()
+
+
 def test_letters_are_spelled_apart_with_few_branches():
     letters = "".join(chr(repeats.FIRST_LETTER + n) for n in range(repeats.LETTERS))
     digits = repeats.spelled(letters)
