@@ -29,53 +29,85 @@ from shopflow.llm.common import in_parts, read_corpus, saved
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 # Encoded parts of texts that one Python worker remembers.
-MEMO_PARTS = 250_000
+MEMO_PARTS = 500_000
 MEMO_CHARS = 64
+# New parts that are encoded as one text; much longer texts take longer for each part.
+JOINED_PARTS = 200
 # No token spans the place before a space that a visible character follows.
 SPACE = re.compile(r"(?= \S)")
+OTHER_SPACE = re.compile(r" (?!\S)")
 SPECIAL = re.compile(r"<\|[^\s|]*\|>")
 
 PLAN_SCHEMA = ("length int, first_rank long, last_rank long, uses int, "
                "first_sequence long, first_offset long")
 
 
+def split_text(text: str) -> list[str]:
+    """Parts of a text that are encoded one by one, each without the space before it.
+
+    The first part has no such space and is marked by one: no other part begins with a space.
+    """
+    if OTHER_SPACE.search(text):
+        first, *others = SPACE.split(text)
+        return [" " + first, *(part[1:] for part in others)]
+    parts = text.split(" ")
+    parts[0] = " " + parts[0]
+    return parts
+
+
 class MemoEncoder:
     """Encodes texts to bytes of 32-bit ids, remembering the parts that recur.
 
     Byte-level BPE encodes words one by one, so their ids can be reused, and the new words of
-    many texts are encoded in one call.  Texts that hold strings like special tokens are
-    encoded in one piece.
+    many texts are encoded together.  Their tokens are told apart by the bytes they stand for,
+    since the tokenizer is faster when it need not keep track of places.  Texts that hold
+    strings like special tokens are encoded in one piece.
     """
 
     def __init__(self, tokenizer: str) -> None:
         # each task has one core
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # a character for each byte
         self._known: dict[str, bytes] = {}
 
     def forget(self) -> None:
         self._known.clear()
 
-    def _encode_parts(self, parts: list[str]) -> Iterator[bytes]:
-        found = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(parts)), side="right")
-        start = 0
-        for end in ends.tolist():
-            yield ids[start:end]
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_parts(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part with its ids, in any order."""
+        first = [part for part in parts if part[:1] == " "]
+        others = [part for part in parts if part[:1] != " "]
+        texts = [part[1:] for part in first]
+        texts += [" " + " ".join(others[n:n + JOINED_PARTS]) for n in range(0, len(others), JOINED_PARTS)]
+        ids = np.fromiter(chain.from_iterable(self._ids(texts)), "<u4")
+        sizes = [len(part.encode()) - 1 for part in first] + [len(part.encode()) + 1 for part in others]
+        until, ends = np.cumsum(self._bytes[ids]), np.cumsum(np.array(sizes, np.int64))
+        if until[-1:].sum() != ends[-1:].sum():  # the vocabulary lacks some bytes
+            each = self._ids([part[1:] for part in first] + [" " + part for part in others])
+            yield from zip(first + others, (np.array(found, "<u4").tobytes() for found in each))
+            return
+        content, start = ids.tobytes(), 0
+        for part, end in zip(first + others, (4 * np.searchsorted(until, ends, side="right")).tolist()):
+            yield part, content[start:end]
             start = end
 
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self._ids([text])[0], "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
         if len(self._known) > MEMO_PARTS:
             self.forget()
         special = {n: self._encode_whole(text) for n, text in enumerate(texts) if SPECIAL.search(text)}
-        split = [[] if n in special else SPACE.split(text) for n, text in enumerate(texts)]
+        split = [[] if n in special else split_text(text) for n, text in enumerate(texts)]
         new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self._encode_parts(new)))
+        self._known.update(self._encode_parts(new))
         encoded = [special[n] if n in special else b"".join(map(self._known.__getitem__, parts))
                    for n, parts in enumerate(split)]
         for part in new:

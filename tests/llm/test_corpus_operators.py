@@ -4,6 +4,7 @@ All texts here are invented for the tests.
 """
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -92,6 +93,30 @@ def test_remembered_parts_encode_as_whole_texts(encoders, parts):
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_parts_of_texts_have_the_ids_of_whole_texts():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        content = file.read()
+    lacking = json.loads(content)
+    del lacking["model"]["vocab"]["Ā"]  # byte 0
+    texts = ["", " ", "  ", "a", " a", "  a", "a ", "a  b", "a \n b", "\n a\n\n b", "it's a\tb  c 　d é 🙂🙂 é,\r\n x",
+             "a <|endoftext|> b", "<|a b|> c", "x" * 99 + " 12345 " + "é" * 99, "\0 a \x1f b", "don't  'll  !!  a"]
+    for tokenizer in (content, json.dumps(lacking)):
+        whole, encoder = Tokenizer.from_str(tokenizer), packing.MemoEncoder(tokenizer)
+        for _ in range(2):
+            got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+            assert got == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_are_remembered_while_others_come():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        encoder = packing.MemoEncoder(file.read())
+    first = encoder.encode(["some words recur"])
+    for start in range(0, 300_000, 50_000):
+        encoder.encode([" ".join(map(str, range(start, start + 50_000)))])
+    encoder._encode_parts = lambda parts: pytest.fail("encoded again") if parts else ()
+    assert encoder.encode(["some words recur"]) == first
+
+
 def test_pieces_hold_all_ids_and_sequences_have_no_gaps(docs):
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
