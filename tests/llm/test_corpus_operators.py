@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shopflow.llm import (chat, decontamination, edit_fingerprint, language_model, packing, quality,
                           repeats, simhash, url_rules, warc)
+from shopflow.session import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, doc string"
 
@@ -258,6 +259,14 @@ def test_scores_know_which_word_follows_another(spark):
     assert ordered > base + 5 and ordered > mixed + 5
 
 
+def test_pairs_of_words_take_no_disk_once_texts_are_scored(spark, docs):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    assert language_model.score_documents(docs).count() == docs.count()
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert left == {"word-model", "known-words", "text-gains"}
+
+
 def test_probabilities_of_the_next_word_add_up_to_one(spark):
     rows = [(n, _text(n, 30) + " unseen" * (n > 17), n > 17) for n in range(20)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
